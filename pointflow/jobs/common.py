@@ -17,14 +17,26 @@ LABELED_DIM = tables.LABELED_DIM
 PLANE_DIM = 2
 
 
-def matrix_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_partitions(spark: SparkSession) -> int:
+    """Partition count for tables that feed pair scoring: the configured shuffle
+    partitions, and never fewer than the cores available."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def matrix_points(spark: SparkSession, data_dir: str, for_scoring: bool = False) -> DataFrame:
     """Clean 13-dimensional matrix points, one row per ``point_id``."""
-    return tables.clean_matrix_points(read_table(spark, data_dir, "matrix_points"))
+    parts = scoring_partitions(spark) if for_scoring else None
+    return tables.clean_matrix_points(read_table(spark, data_dir, "matrix_points"), partitions=parts)
+
 
+def labeled_points(spark: SparkSession, data_dir: str, for_scoring: bool = False) -> DataFrame:
+    """Clean labelled 9-dimensional training points, one row per ``point_id``.
 
-def labeled_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean labelled 9-dimensional training points, one row per ``point_id``."""
-    return tables.clean_labeled_points(read_table(spark, data_dir, "labeled_points"))
+    ``for_scoring`` spreads them over :func:`scoring_partitions` partitions, for jobs
+    that compare every row with many queries."""
+    parts = scoring_partitions(spark) if for_scoring else None
+    return tables.clean_labeled_points(read_table(spark, data_dir, "labeled_points"), partitions=parts)
 
 
 def query_points(spark: SparkSession, data_dir: str) -> DataFrame:

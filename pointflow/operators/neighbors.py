@@ -157,7 +157,8 @@ def knn_join(
         broadcast_rows=broadcast_rows,
         pairs_per_task=pairs_per_task,
     )
-    return top_k(pairs, k, query_key=query_key, order=order)
+    qk = _as_list(query_key)
+    return top_k(pairs, k, query_key=qk + [c for c in _as_list(by) if c not in qk], order=order)
 
 
 def neighbor_votes(neighbors: DataFrame, query_key: str | Sequence[str] = "query_id", label: str = "label") -> DataFrame:
@@ -193,6 +194,8 @@ def classify(
 ) -> DataFrame:
     """kNN majority-vote classification: query key, ``predicted``, ``votes``, ``neighbors``."""
     tid = _as_list(train_id)
+    qk = _as_list(query_key)
+    key = qk + [c for c in _as_list(by) if c not in qk]
     nb = knn_join(
         queries,
         train,
@@ -205,7 +208,7 @@ def classify(
         squared=squared,
         broadcast_rows=broadcast_rows,
     )
-    return majority_vote(neighbor_votes(nb, query_key, label), query_key, label)
+    return majority_vote(neighbor_votes(nb, key, label), key, label)
 
 
 def accuracy(predictions: DataFrame, k: int, predicted: str = "predicted", actual: str = "actual", group: Sequence[str] = ()) -> DataFrame:

@@ -35,14 +35,27 @@ def labeled_reasons(points: DataFrame, dim: int = LABELED_DIM) -> DataFrame:
     )
 
 
-def clean_matrix_points(points: DataFrame, dim: int = MATRIX_DIM) -> DataFrame:
+def one_per_id(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Collapse identical copies to one row per ``key``.
+
+    With ``partitions`` the rows are first hash-partitioned on the key into exactly that
+    many partitions; the de-duplication reuses that shuffle, and adaptive execution keeps
+    the count. Compute-heavy consumers (pair scoring) use it so that small inputs are
+    still spread over all cores instead of being coalesced into one task.
+    """
+    if partitions:
+        rows = rows.repartition(int(partitions), key)
+    return rows.dropDuplicates([key])
+
+
+def clean_matrix_points(points: DataFrame, dim: int = MATRIX_DIM, partitions: int | None = None) -> DataFrame:
     """One row per ``point_id`` with a clean ``dim``-element vector; columns unchanged."""
-    return points.where(is_clean_vector("features", dim)).dropDuplicates(["point_id"])
+    return one_per_id(points.where(is_clean_vector("features", dim)), "point_id", partitions)
 
 
-def clean_labeled_points(points: DataFrame, dim: int = LABELED_DIM) -> DataFrame:
+def clean_labeled_points(points: DataFrame, dim: int = LABELED_DIM, partitions: int | None = None) -> DataFrame:
     """One row per ``point_id`` with a label and a clean ``dim``-element vector."""
-    return points.where(F.col("label").isNotNull() & is_clean_vector("features", dim)).dropDuplicates(["point_id"])
+    return one_per_id(points.where(F.col("label").isNotNull() & is_clean_vector("features", dim)), "point_id", partitions)
 
 
 def clean_query_points(queries: DataFrame, dim: int = LABELED_DIM) -> DataFrame:
