@@ -56,4 +56,4 @@ def int_tokens_as_doubles(arr: str | Column, indices: list[int]) -> Column:
 
 def is_blank(line: str | Column) -> Column:
     """True when the line is empty or holds only white space."""
-    return F.regexp_like(_col(line), F.lit(r"^\s*$"))
+    return F.regexp_like(_col(line), F.lit(r"^[ \t\n\x0B\f\r]*$"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pointflow.functions.report import bracketed_row
 from pointflow.functions.vectors import euclidean_distance, squared_distance
-from pointflow.jobs.common import MATRIX_DIM, PLANE_DIM, matrix_points, plane_points, seeds
+from pointflow.jobs.common import MATRIX_DIM, PLANE_DIM, matrix_points, plane_points, seed_ids, seeds
 from pointflow.operators import centroids as C
 from pointflow.operators.sampling import random_box_centroids as box_centroids
 from pointflow.operators.sampling import sample_seed_centroids as seed_centroid_rows
@@ -166,7 +166,7 @@ def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points nearest to each of the six matrix-k6 centroids, empty clusters included."""
     cents = seeds(spark, data_dir, "matrix-k6", MATRIX_DIM)
     assigned = C.assign_nearest(matrix_points(spark, data_dir), cents, MATRIX_DIM, distance_col=None)
-    return C.cluster_sizes(assigned, [c for c, _ in cents]).orderBy("cluster_id")
+    return C.cluster_sizes(assigned, seed_ids(spark, data_dir, "matrix-k6")).orderBy("cluster_id")
 
 
 def format_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:

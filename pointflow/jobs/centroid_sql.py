@@ -144,3 +144,6 @@ counts AS (SELECT cluster_id, count(*) AS n FROM assigned GROUP BY cluster_id)
 SELECT s.cluster_id::INT AS cluster_id, coalesce(c.n, 0)::BIGINT AS n,
   'CLUSTER NUMBER ' || s.cluster_id::VARCHAR || ' has ' || coalesce(c.n, 0)::VARCHAR || ' elements' AS line
 FROM seeds s LEFT JOIN counts c USING (cluster_id)"""
+
+ASSIGN_CENTROID_STREAM_SQL = f"""{_BASE}
+SELECT point_id, batch, cluster_id::INT AS cluster_id FROM assigned"""

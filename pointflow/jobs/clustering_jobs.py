@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pointflow.functions.report import bracketed_row, cluster_size_line
 from pointflow.functions.vectors import euclidean_distance
-from pointflow.jobs.common import LABELED_DIM, MATRIX_DIM, PLANE_DIM, labeled_points, matrix_points, plane_points, seeds
+from pointflow.jobs.common import LABELED_DIM, MATRIX_DIM, PLANE_DIM, labeled_points, matrix_points, plane_points, seed_ids, seeds
 from pointflow.operators import centroids as C
 from pointflow.operators.sampling import seed_pair
 from pointflow.plans.bisecting import BisectingKMeans, BisectingResult
@@ -267,6 +267,6 @@ def write_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "cluster_report")
     assigned.select("point_id", "features", "cluster_id").write.mode("errorifexists").partitionBy("cluster_id").parquet(f"{folder}/membership")
     saved = spark.read.parquet(f"{folder}/membership")
-    sizes = C.cluster_sizes(saved, [c for c, _ in cents]).withColumn("line", cluster_size_line("cluster_id", "n"))
+    sizes = C.cluster_sizes(saved, seed_ids(spark, data_dir, "matrix-k4")).withColumn("line", cluster_size_line("cluster_id", "n"))
     write_lines(sizes.orderBy("cluster_id"), f"{folder}/sizes")
     return sizes.select("cluster_id", "n", "line").orderBy("cluster_id")

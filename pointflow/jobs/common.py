@@ -50,5 +50,10 @@ def plane_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seeds(spark: SparkSession, data_dir: str, run_id: str, dim: int):
-    """Literal centroids ``[(cluster_id, vector)]`` of one run of ``seed_centroids``."""
+    """Usable literal centroids ``[(cluster_id, vector)]`` of one run of ``seed_centroids``."""
     return tables.centroid_list(read_table(spark, data_dir, "seed_centroids"), run_id, dim)
+
+
+def seed_ids(spark: SparkSession, data_dir: str, run_id: str) -> list[int]:
+    """Every cluster id of one run of ``seed_centroids``."""
+    return tables.run_cluster_ids(read_table(spark, data_dir, "seed_centroids"), run_id)

@@ -75,19 +75,40 @@ def clean_plane_points(points: DataFrame) -> DataFrame:
 MAX_CENTROIDS = 10_000
 
 
-def centroid_list(seeds: DataFrame, run_id: str, dim: int) -> list[tuple[int, tuple[float, ...]]]:
-    """The centroids of one run as ``[(cluster_id, vector), ...]`` ordered by id.
-
-    A centroid set is small by construction (K rows), so it is collected to the driver and
-    inlined into expressions; the size is checked before collecting. Null, NaN or ragged
-    centroids are rejected.
-    """
+def _run_rows(seeds: DataFrame, run_id: str) -> list[tuple[int, tuple | None]]:
     run = seeds.where(F.col("run_id") == run_id).select("cluster_id", "centroid")
     rows = run.limit(MAX_CENTROIDS + 1).collect()
     if len(rows) > MAX_CENTROIDS:
         raise ValueError(f"run {run_id!r} has more than {MAX_CENTROIDS} centroids")
     if not rows:
         raise ValueError(f"run {run_id!r} has no centroids")
-    out = sorted((int(r.cluster_id), None if r.centroid is None else tuple(r.centroid)) for r in rows)
-    validate_vectors(out, dim, f"centroid of run {run_id!r}")
-    return [(cid, tuple(float(x) for x in v)) for cid, v in out]
+    return sorted((int(r.cluster_id), None if r.centroid is None else tuple(r.centroid)) for r in rows)
+
+
+def run_cluster_ids(seeds: DataFrame, run_id: str) -> list[int]:
+    """Every cluster id of a run, usable centroid or not."""
+    return [cid for cid, _ in _run_rows(seeds, run_id)]
+
+
+def centroid_list(seeds: DataFrame, run_id: str, dim: int, invalid: str = "skip") -> list[tuple[int, tuple[float, ...]]]:
+    """The centroids of one run as ``[(cluster_id, vector), ...]`` ordered by id.
+
+    A centroid set is small by construction (K rows), so it is collected to the driver and
+    inlined into expressions; the size is checked before collecting. A null, NaN or
+    ragged centroid can attract no point: with ``invalid='skip'`` it is left out (a job
+    listing every id still reports it, empty), with ``'fail'`` it is an error. A run
+    without any usable centroid is always an error.
+    """
+    rows = _run_rows(seeds, run_id)
+    usable = []
+    for cid, v in rows:
+        try:
+            validate_vectors([(cid, v)], dim, f"centroid of run {run_id!r}")
+        except ValueError:
+            if invalid == "fail":
+                raise
+            continue
+        usable.append((cid, tuple(float(x) for x in v)))
+    if not usable:
+        raise ValueError(f"run {run_id!r} has no usable {dim}-element centroid")
+    return usable
