@@ -88,10 +88,13 @@ def candidate_pairs(
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
     distance_col: str = "distance",
+    exclude_self: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Every (query, training row) pair within the same ``by`` group, with its distance.
 
-    Output: query key columns, ``train_cols`` and ``distance`` (feature vectors dropped).
+    ``exclude_self=(query_col, train_col)`` drops the pairs where both ids are equal (a
+    point is not its own neighbour). Output: query key columns, ``train_cols`` and
+    ``distance`` (feature vectors dropped).
     """
     qkey = _as_list(query_key)
     by_cols = _as_list(by)
@@ -107,6 +110,8 @@ def candidate_pairs(
             joined = t.crossJoin(F.broadcast(q))
     else:
         joined = _block_grid(q, t, qkey, tkey, by_cols, pairs_per_task)
+    if exclude_self:
+        joined = joined.where(F.col(exclude_self[0]) != F.col(exclude_self[1]))
     out_cols = qkey + [c for c in by_cols if c not in qkey] + tcols
     return joined.select(*out_cols, _distance("_qf", "_tf", dim, squared, dims).alias(distance_col))
 
@@ -139,6 +144,7 @@ def knn_join(
     squared: bool = False,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
+    exclude_self: tuple[str, str] | None = None,
 ) -> DataFrame:
     """The k nearest training rows of every query (all of them when there are fewer).
 
@@ -156,6 +162,7 @@ def knn_join(
         squared=squared,
         broadcast_rows=broadcast_rows,
         pairs_per_task=pairs_per_task,
+        exclude_self=exclude_self,
     )
     qk = _as_list(query_key)
     return top_k(pairs, k, query_key=qk + [c for c in _as_list(by) if c not in qk], order=order)
@@ -191,6 +198,7 @@ def classify(
     label: str = "label",
     squared: bool = False,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    exclude_self: tuple[str, str] | None = None,
 ) -> DataFrame:
     """kNN majority-vote classification: query key, ``predicted``, ``votes``, ``neighbors``."""
     tid = _as_list(train_id)
@@ -207,6 +215,7 @@ def classify(
         by=by,
         squared=squared,
         broadcast_rows=broadcast_rows,
+        exclude_self=exclude_self,
     )
     return majority_vote(neighbor_votes(nb, key, label), key, label)
 
