@@ -1,8 +1,8 @@
 """Centroid operators: nearest-centroid assignment and per-cluster statistics.
 
-A centroid set has K rows (K is small and bounded), so it travels as literal values
-inlined into one code-generated expression per row: the points are never shuffled to
-be assigned. Per-cluster statistics are one ``groupBy('cluster_id')`` with a map-side
+A centroid set has K rows (K is small and bounded), so it travels with the plan as one
+constant matrix evaluated by one code-generated expression per row: the points are
+never shuffled to be assigned. Per-cluster statistics are one ``groupBy('cluster_id')`` with a map-side
 partial aggregate, so only K partial rows per task cross the network.
 
 Ties: :func:`nearest_centroid` picks the lowest cluster id among equal distances unless a
@@ -11,6 +11,7 @@ Ties: :func:`nearest_centroid` picks the lowest cluster id among equal distances
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,31 +26,89 @@ EXACT_SUM = "decimal(38,18)"
 COST_SCALE = 1_000_000
 
 
+def _num(x: float) -> str:
+    """A double as Spark SQL text that parses back to exactly the same value."""
+    return repr(float(x)) + "D"
+
+
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def centroid_matrix_sql(features: str, centroids: Centroids, truncate: bool = False) -> str:
+    """SQL for all centroid vectors as one ``array<array<double>>`` constant.
+
+    The constant is tied to the row (only produced for a non-null feature vector) so that
+    the optimizer does not fold each element into the generated code: the code then does
+    not depend on the centroid values, and iterative plans that evaluate new centroids
+    every round reuse one compiled stage from Spark's code cache. Truncation of the
+    centroids is applied here, once.
+    """
+    rows = []
+    for _, v in centroids:
+        vals = [float(math.trunc(x)) if truncate else float(x) for x in v]
+        rows.append("array(" + ", ".join(_num(x) for x in vals) + ")")
+    return f"CASE WHEN {_ident(features)} IS NOT NULL THEN array({', '.join(rows)}) END"
+
+
+def _distance_sql(features: str, vector_sql: str, dim: int, truncate: bool, squared: bool) -> str:
+    """Distance between the feature vector and a vector expression, dimensions added from
+    left to right (the parser builds ``((t0 + t1) + t2) ...``)."""
+    f = _ident(features)
+    terms = []
+    for i in range(dim):
+        x = f"get({f}, {i})"
+        if truncate:
+            x = f"CAST(CAST({x} AS BIGINT) AS DOUBLE)"
+        y = f"get({vector_sql}, {i})"
+        terms.append(f"(({x} - {y}) * ({x} - {y}))")
+    total = " + ".join(terms)
+    return f"({total})" if squared else f"sqrt({total})"
+
+
+def with_centroid_matrix(points: DataFrame, name: str, centroids: Centroids, features: str = "features", truncate: bool = False) -> DataFrame:
+    """Add column ``name`` holding the centroid matrix (see :func:`centroid_matrix_sql`)."""
+    return points.withColumn(name, F.expr(centroid_matrix_sql(features, centroids, truncate)))
+
+
 def nearest_centroid(
-    features: str | Column,
+    features: str,
     centroids: Centroids,
     dim: int,
     truncate: bool = False,
     prefer: int | None = None,
     squared: bool = False,
+    matrix: str | None = None,
 ) -> Column:
     """Struct ``(distance, tie, cluster_id)`` of the nearest centroid.
 
     ``array_min`` over ``struct(distance, tie, id)`` orders by distance, then by the tie
-    rank (0 for a preferred id), then by id; it is evaluated in generated code.
+    rank (0 for a preferred id), then by id; it is evaluated in generated code. With
+    ``matrix`` (a column added by :func:`with_centroid_matrix` for the same centroids)
+    the vectors are read from that column; otherwise the constant is inlined. The whole
+    expression is built as one SQL text, so building it costs one call into the JVM.
     """
     if not centroids:
         raise ValueError("at least one centroid is required")
-    dist = squared_distance if squared else euclidean_distance
-    cands = [
-        F.struct(
-            dist(features, list(vec), dim, truncate=truncate).alias("distance"),
-            F.lit(0 if prefer is not None and cid == prefer else 1).alias("tie"),
-            F.lit(int(cid)).alias("cluster_id"),
-        )
-        for cid, vec in centroids
-    ]
-    return F.array_min(F.array(*cands))
+    source = _ident(matrix) if matrix else f"({centroid_matrix_sql(features, centroids, truncate)})"
+    cands = []
+    for j, (cid, _vec) in enumerate(centroids):
+        d = _distance_sql(features, f"get({source}, {j})", dim, truncate, squared)
+        tie = 0 if prefer is not None and cid == prefer else 1
+        cands.append(f"named_struct('distance', {d}, 'tie', {tie}, 'cluster_id', {int(cid)})")
+    return F.expr(f"array_min(array({', '.join(cands)}))")
+
+
+def distance_to_own_centroid(
+    features: str, cluster: str, centroids: Centroids, dim: int, truncate: bool = False, matrix: str | None = None
+) -> Column:
+    """Distance from each row to the centroid of the cluster it is in (null when its
+    cluster has no centroid); the centroid is looked up by position in the matrix."""
+    ids = "array(" + ", ".join(str(int(c)) for c, _ in centroids) + ")"
+    source = _ident(matrix) if matrix else f"({centroid_matrix_sql(features, centroids, truncate)})"
+    pos = f"(CAST(array_position({ids}, {_ident(cluster)}) AS INT) - 1)"
+    row = f"(CASE WHEN {pos} >= 0 THEN get({source}, {pos}) END)"
+    return F.expr(_distance_sql(features, row, dim, truncate, squared=False))
 
 
 def assign_nearest(
@@ -63,11 +122,12 @@ def assign_nearest(
     distance_col: str | None = "distance",
 ) -> DataFrame:
     """Add the nearest centroid's id (and the distance to it) to every point."""
-    best = nearest_centroid(features, centroids, dim, truncate=truncate, prefer=prefer)
-    out = points.withColumn("_best", best).withColumn(cluster_col, F.col("_best.cluster_id"))
+    m = with_centroid_matrix(points, "_cm", centroids, features, truncate)
+    best = nearest_centroid(features, centroids, dim, truncate=truncate, prefer=prefer, matrix="_cm")
+    out = m.withColumn("_best", best).withColumn(cluster_col, F.col("_best.cluster_id"))
     if distance_col:
         out = out.withColumn(distance_col, F.col("_best.distance"))
-    return out.drop("_best")
+    return out.drop("_best", "_cm")
 
 
 def reassign_cluster(
@@ -85,10 +145,11 @@ def reassign_cluster(
     Written as a conditional column instead of filter-and-union, so the plan and the
     partitioning stay as they are.
     """
-    best = nearest_centroid(features, centroids, dim, truncate=truncate, prefer=prefer)
-    return points.withColumn(
+    m = with_centroid_matrix(points, "_cm", centroids, features, truncate)
+    best = nearest_centroid(features, centroids, dim, truncate=truncate, prefer=prefer, matrix="_cm")
+    return m.withColumn(
         cluster_col, F.when(F.col(cluster_col) == cluster, best.getField("cluster_id")).otherwise(F.col(cluster_col))
-    )
+    ).drop("_cm")
 
 
 def split_children(

@@ -39,10 +39,12 @@ from pointflow.operators.centroids import (
     COST_SCALE,
     assign_nearest,
     collect_means,
+    distance_to_own_centroid,
     nearest_centroid,
     reassign_cluster,
     split_children,
     updated_centroids,
+    with_centroid_matrix,
 )
 from pointflow.operators.sampling import seed_pair
 from pointflow.plans.kmeans import two_means
@@ -177,14 +179,12 @@ class BisectingKMeans:
     def _costs(self, working: DataFrame, centroids: dict[int, tuple[float, ...]]):
         """Per cluster: size, distance-sum key to its own centroid, and whether it holds
         two distinct vectors. One aggregate job, K rows back."""
-        own = F.lit(None).cast("double")
-        from pointflow.functions.vectors import euclidean_distance
-
-        for cid, vec in centroids.items():
-            own = F.when(F.col("cluster_id") == cid, euclidean_distance(self.features, list(vec), self.dim, truncate=self.truncate)).otherwise(own)
+        cents = sorted(centroids.items())
+        with_matrix = with_centroid_matrix(working, "_cm", cents, self.features, self.truncate)
+        own = distance_to_own_centroid(self.features, "cluster_id", cents, self.dim, self.truncate, matrix="_cm")
         norm = F.transform(F.col(self.features), lambda x: x + F.lit(0.0))
         rows = (
-            working.select("cluster_id", own.alias("_d"), norm.alias("_f"))
+            with_matrix.select("cluster_id", own.alias("_d"), norm.alias("_f"))
             .groupBy("cluster_id")
             .agg(
                 F.count(F.lit(1)).alias("n"),
@@ -258,11 +258,12 @@ class BisectingKMeans:
             means = collect_means(divided, self.dim, self.features)
             cents = dict(updated_centroids(ordered, means))
             all_cents = sorted(cents.items())
-            best = nearest_centroid(self.features, all_cents, self.dim, truncate=self.truncate).getField("cluster_id")
+            divided = with_centroid_matrix(divided, "_cm", all_cents, self.features, self.truncate)
+            best = nearest_centroid(self.features, all_cents, self.dim, truncate=self.truncate, matrix="_cm").getField("cluster_id")
             # the split cluster's rows are those now in either child
             nxt = divided.withColumn(
                 "cluster_id", F.when(F.col("cluster_id").isin(parent, new_id), best).otherwise(F.col("cluster_id"))
-            )
+            ).drop("_cm")
         nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
         sizes = self._sizes(nxt, [parent, new_id])
         history = list(state.history) + [SplitRecord(state.step + 1, parent, new_id, costs[parent][0], sizes[parent], sizes[new_id])]

@@ -25,6 +25,7 @@ from pointflow.operators.centroids import (
     mean_columns,
     nearest_centroid,
     updated_centroids,
+    with_centroid_matrix,
 )
 from pointflow.session import checkpoint_root
 
@@ -51,10 +52,12 @@ class KMeansResult:
 def _round_stats(points: DataFrame, previous: Centroids, current: Centroids, dim: int, features: str, truncate: bool):
     """One scan: means of the assignment under ``current`` and how many rows changed
     cluster relative to the assignment under ``previous``."""
-    before = nearest_centroid(features, previous, dim, truncate=truncate).getField("cluster_id")
-    after = nearest_centroid(features, current, dim, truncate=truncate).getField("cluster_id")
+    pts = with_centroid_matrix(points, "_cm_before", previous, features, truncate)
+    pts = with_centroid_matrix(pts, "_cm_after", current, features, truncate)
+    before = nearest_centroid(features, previous, dim, truncate=truncate, matrix="_cm_before").getField("cluster_id")
+    after = nearest_centroid(features, current, dim, truncate=truncate, matrix="_cm_after").getField("cluster_id")
     rows = (
-        points.select(before.alias("_before"), after.alias("_after"), features)
+        pts.select(before.alias("_before"), after.alias("_after"), features)
         .groupBy("_after")
         .agg(*mean_columns(features, dim), F.count_if(F.col("_before") != F.col("_after")).alias("_changed"))
         .collect()
