@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointflow.functions.vectors import euclidean_distance, squared_distance
+from pointflow.session import checkpoint_root
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
 DEFAULT_PAIRS_PER_TASK = 20_000_000
@@ -89,6 +90,7 @@ def candidate_pairs(
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
     distance_col: str = "distance",
     exclude_self: tuple[str, str] | None = None,
+    query_extra: Sequence[str] = (),
 ) -> DataFrame:
     """Every (query, training row) pair within the same ``by`` group, with its distance.
 
@@ -100,7 +102,8 @@ def candidate_pairs(
     by_cols = _as_list(by)
     tcols = [c for c in _as_list(train_cols) if c not in by_cols]
     tkey = _as_list(train_key) or tcols[:1]
-    q = queries.select(*qkey, *[c for c in by_cols if c not in qkey], F.col(features).alias("_qf"))
+    extra = [c for c in query_extra if c not in qkey and c not in by_cols]
+    q = queries.select(*qkey, *[c for c in by_cols if c not in qkey], *extra, F.col(features).alias("_qf"))
     t = train.select(*[c for c in tcols], *by_cols, F.col(features).alias("_tf"))
     n_queries = q.count()
     if n_queries <= broadcast_rows:
@@ -112,7 +115,7 @@ def candidate_pairs(
         joined = _block_grid(q, t, qkey, tkey, by_cols, pairs_per_task)
     if exclude_self:
         joined = joined.where(F.col(exclude_self[0]) != F.col(exclude_self[1]))
-    out_cols = qkey + [c for c in by_cols if c not in qkey] + tcols
+    out_cols = qkey + [c for c in by_cols if c not in qkey] + extra + tcols
     return joined.select(*out_cols, _distance("_qf", "_tf", dim, squared, dims).alias(distance_col))
 
 
@@ -131,6 +134,37 @@ def top_k(
     return pairs.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+PRUNE_MIN_PAIRS = 20_000_000
+
+
+def sample_bound(
+    queries: DataFrame, train: DataFrame, k: int, dim: int, key: list[str], qk: list[str], common: dict, order
+) -> DataFrame:
+    """Per query, an upper bound on the distance of its k-th nearest training row.
+
+    Training rows are hashed into B groups per ``by`` group (B about the square root of
+    the group's rows over k) and only hash group 0 is searched: the k-th distance within
+    that sample can only be larger than the true one. The sample's pairs are about 1/B
+    of all pairs, and their top-k is small. Queries whose sample holds fewer than k rows
+    get no bound.
+    """
+    by = _as_list(common.get("by"))
+    tkey = _as_list(order)
+    if by:
+        sizes = train.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    else:
+        sizes = train.agg(F.count(F.lit(1)).alias("_n"))
+    sizes = sizes.select(*by, F.greatest(F.lit(1), F.floor(F.sqrt(F.col("_n") / F.lit(float(k))))).cast("long").alias("_nb"))
+    n_groups = sizes.count()
+    g = F.broadcast(sizes) if n_groups <= DEFAULT_BROADCAST_ROWS else sizes
+    tagged = train.join(g, by, "inner") if by else train.crossJoin(g)
+    sample = tagged.where(F.pmod(F.xxhash64(*[F.col(c) for c in tkey]), F.col("_nb")) == 0).drop("_nb")
+    best = top_k(candidate_pairs(queries, sample, dim, query_key=qk, **common), k, query_key=key, order=order)
+    return best.groupBy(*key).agg(F.count(F.lit(1)).alias("_m"), F.max("distance").alias("_bound")).where(
+        F.col("_m") >= k
+    ).drop("_m")
+
+
 def knn_join(
     queries: DataFrame,
     train: DataFrame,
@@ -145,16 +179,22 @@ def knn_join(
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
     exclude_self: tuple[str, str] | None = None,
+    prune: bool | None = None,
 ) -> DataFrame:
     """The k nearest training rows of every query (all of them when there are fewer).
 
+    With many candidate pairs (``prune=None`` decides from the row counts) the search
+    runs in two passes so that the per-query sort only sees a few candidates: a bound
+    pass over a hashed sample of the training rows gives every query an upper bound on
+    its k-th nearest distance (:func:`sample_bound`), and the second pass keeps only
+    candidates within that bound before the top-k. The distance of a pair is the same
+    expression in both passes, so every true neighbour survives and the result is exact.
+
     Output: query key columns, ``by`` columns, ``train_cols``, ``distance``, ``rank``.
     """
-    pairs = candidate_pairs(
-        queries,
-        train,
-        dim,
-        query_key=query_key,
+    qk = _as_list(query_key)
+    key = qk + [c for c in _as_list(by) if c not in qk]
+    common = dict(
         train_cols=train_cols,
         train_key=order,
         by=by,
@@ -164,8 +204,18 @@ def knn_join(
         pairs_per_task=pairs_per_task,
         exclude_self=exclude_self,
     )
-    qk = _as_list(query_key)
-    return top_k(pairs, k, query_key=qk + [c for c in _as_list(by) if c not in qk], order=order)
+    if prune is None:
+        n_q = queries.count()
+        prune = n_q > 0 and n_q * train.count() > PRUNE_MIN_PAIRS
+    if not prune:
+        pairs = candidate_pairs(queries, train, dim, query_key=qk, **common)
+        return top_k(pairs, k, query_key=key, order=order)
+    checkpoint_root(queries.sparkSession)
+    bound = sample_bound(queries, train, k, dim, key, qk, common, order).checkpoint(eager=True)
+    bounded = queries.join(F.broadcast(bound) if bound.count() <= broadcast_rows else bound, key, "left")
+    pairs = candidate_pairs(bounded, train, dim, query_key=qk, query_extra=["_bound"], **common)
+    kept = pairs.where(F.col("_bound").isNull() | (F.col("distance") <= F.col("_bound"))).drop("_bound")
+    return top_k(kept, k, query_key=key, order=order)
 
 
 def neighbor_votes(neighbors: DataFrame, query_key: str | Sequence[str] = "query_id", label: str = "label") -> DataFrame:
