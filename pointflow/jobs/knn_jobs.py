@@ -67,6 +67,13 @@ def knn_self_join(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     return nb.select(F.col("query_id").alias("point_id"), F.col("rank").cast("int"), "neighbor_id", "distance", "label")
 
 
+def approx_knn_join(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """Approximate k nearest training points of every query by probing the 8 nearest of
+    32 coarse cells; distances of the returned points are exact."""
+    nb = N.approx_knn_join(_queries(spark, data_dir), _train(spark, data_dir), k, LABELED_DIM)
+    return nb.select("query_id", F.col("rank").cast("int"), F.col("point_id").alias("neighbor_id"), "distance", "label")
+
+
 def neighbor_votes(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     """Per query and label among its k nearest: votes and the best rank."""
     nb = N.knn_join(_queries(spark, data_dir), _train(spark, data_dir), k, LABELED_DIM)

@@ -312,3 +312,52 @@ def nearest_to_vector(
     ordered = scored.orderBy(F.col("distance"), *[F.col(c) for c in _as_list(order)]).limit(k)
     w = Window.orderBy(F.col("distance"), *[F.col(c) for c in _as_list(order)])
     return ordered.withColumn("rank", F.row_number().over(w))
+
+
+def approx_knn_join(
+    queries: DataFrame,
+    train: DataFrame,
+    k: int,
+    dim: int,
+    cells: int = 32,
+    probes: int = 8,
+    seed: int = 7,
+    query_key: str = "query_id",
+    train_id: str = "point_id",
+    train_cols: Sequence[str] = ("point_id", "label"),
+    features: str = "features",
+) -> DataFrame:
+    """Approximate k nearest neighbours by probing coarse cells (an inverted file).
+
+    ``cells`` pivots are the first training rows in seeded hash order (a bounded sample,
+    collected); every training row belongs to the cell of its nearest pivot (a narrow,
+    code-generated step) and every query probes its ``probes`` nearest cells. Candidates
+    are joined on the cell id and ranked by their exact distance, so returned distances
+    are exact and only neighbours outside the probed cells can be missed; the pairs
+    scored drop by about ``cells / probes``.
+    """
+    from pointflow.functions.hashing import hash_uniform
+    from pointflow.operators import centroids as C
+
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    pivot_rows = (
+        train.select(hash_uniform(seed, train_id).alias("_u"), F.col(train_id).alias("_id"), F.col(features).alias("_f"))
+        .orderBy("_u", "_id")
+        .limit(cells)
+        .collect()
+    )
+    pivots = [(i, tuple(float(x) for x in r._f)) for i, r in enumerate(pivot_rows)]
+    if not pivots:
+        return top_k(candidate_pairs(queries, train, dim, query_key=query_key, train_cols=train_cols), k, query_key, train_id)
+    probes = min(probes, len(pivots))
+    cells_of_train = C.assign_nearest(train, pivots, dim, features=features, cluster_col="_cell", distance_col=None)
+    qm = C.with_centroid_matrix(queries, "_pm", pivots, features)
+    cands = ", ".join(
+        f"named_struct('distance', {C._distance_sql(features, f'get(`_pm`, {j})', dim, False, False)}, 'cell', {cid})"
+        for j, (cid, _v) in enumerate(pivots)
+    )
+    probed = qm.withColumn("_cells", F.expr(f"slice(array_sort(array({cands})), 1, {probes})")).drop("_pm")
+    probed = probed.withColumn("_cell", F.explode(F.col("_cells.cell"))).drop("_cells")
+    pairs = candidate_pairs(probed, cells_of_train, dim, query_key=query_key, train_cols=list(train_cols), train_key=train_id, by="_cell")
+    return top_k(pairs, k, query_key=query_key, order=train_id).drop("_cell")
