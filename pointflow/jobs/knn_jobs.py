@@ -208,12 +208,6 @@ def _valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.repartition(scoring_partitions(spark), "file_name", "line_no")
 
 
-def _save_report(spark: SparkSession, acc: DataFrame, name: str, seconds: float) -> str:
-    folder = run_folder(spark, name)
-    write_lines(acc.select(accuracy_line("accuracy_pct", seconds, "k", F.col("n")).alias("line")), f"{folder}/report")
-    return folder
-
-
 def knn_resubstitution_report(spark: SparkSession, data_dir: str, k: int = K, n: int = 400) -> DataFrame:
     """Per labelled-point file: its first n valid lines classified against all valid
     lines of the same file, themselves included; accuracy per file and a report line."""
@@ -227,11 +221,10 @@ def knn_resubstitution_report(spark: SparkSession, data_dir: str, k: int = K, n:
         queries, pts, k, LABELED_DIM, query_key=["query_line", "actual"], train_id="line_no", by="file_name"
     )
     acc = N.accuracy(votes.withColumnRenamed("query_line", "_ql"), k, group=["file_name"])
-    acc = acc.select("file_name", "k", "n", "correct", "accuracy_pct").persist()
-    _save_report(spark, acc, "knn_resubstitution_report", time.time() - start)
-    out = acc.collect()
-    acc.unpersist()
-    return spark.createDataFrame(out, "file_name string, k int, n bigint, correct bigint, accuracy_pct double")
+    folder = run_folder(spark, "knn_resubstitution_report")
+    saved = write_table(acc.select("file_name", "k", "n", "correct", "accuracy_pct"), f"{folder}/accuracy")
+    write_lines(saved.select(accuracy_line("accuracy_pct", time.time() - start, "k", "n").alias("line")), f"{folder}/report")
+    return saved
 
 
 def knn_holdout_report(spark: SparkSession, data_dir: str, k: int = K, n: int = 30) -> DataFrame:
@@ -279,11 +272,11 @@ def knn_random_split_report(spark: SparkSession, data_dir: str, k: int = 1000, s
         F.col("n_test").cast("long"),
         F.col("correct").cast("long"),
         (F.lit(100.0) * F.col("correct") / F.col("n_test")).alias("accuracy_pct"),
-    ).persist()
-    _save_report(spark, acc.withColumnRenamed("n_test", "n"), "knn_random_split_report", time.time() - start)
-    out = acc.collect()
-    acc.unpersist()
-    return spark.createDataFrame(out, "file_name string, k int, n_train bigint, n_test bigint, correct bigint, accuracy_pct double")
+    )
+    folder = run_folder(spark, "knn_random_split_report")
+    saved = write_table(acc, f"{folder}/accuracy")
+    write_lines(saved.select(accuracy_line("accuracy_pct", time.time() - start, "k", "n_test").alias("line")), f"{folder}/report")
+    return saved
 
 
 def knn_probe_report(spark: SparkSession, data_dir: str, k: int = 100, label_index: int = 9) -> DataFrame:
