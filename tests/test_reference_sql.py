@@ -85,7 +85,7 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     assert compare(job(spark, odd_dir), odd_dir, sql) == []
 
 
-@pytest.mark.parametrize("name", ["knn_classify", "bisect", "cluster_members", "scan_text_lines", "knn_self_join"])
+@pytest.mark.parametrize("name", ["knn_classify", "worst_cluster", "cluster_members", "scan_text_lines", "knn_self_join"])
 def test_matches_reference_sql_small(spark, small_dir, name):
     if name not in CASES:
         pytest.skip("no reference statement")
