@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointflow import __version__
 from pointflow.functions.report import bracketed_row, cluster_size_line
 from pointflow.functions.vectors import euclidean_distance
 from pointflow.jobs.common import LABELED_DIM, MATRIX_DIM, PLANE_DIM, labeled_points, matrix_points, plane_points, seed_ids, seeds
@@ -184,7 +185,8 @@ def plane_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _resume_folder(spark: SparkSession, data_dir: str, k: int) -> str:
-    key = hashlib.md5(f"{os.path.abspath(data_dir)}|refine|{k}|{EPSILON}|{MAX_ITERS}|{ROOT_SEED}|{SPLIT_SEED}".encode()).hexdigest()[:16]
+    params = f"{os.path.abspath(data_dir)}|refine|{k}|{EPSILON}|{MAX_ITERS}|{ROOT_SEED}|{SPLIT_SEED}|{__version__}"
+    key = hashlib.md5(params.encode()).hexdigest()[:16]
     return output_path(spark, "bisecting_kmeans_resume", key)
 
 

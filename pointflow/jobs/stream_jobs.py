@@ -1,7 +1,7 @@
 """Streaming jobs over a data folder.
 
-The output and checkpoint folders are derived from the input folder, so running the
-job again continues the same stream: files already processed are not read again and
+The output and checkpoint folders are derived from the input folder and the library
+version, so running the job again continues the same stream: files already processed are not read again and
 every id is emitted exactly once.
 """
 
@@ -12,13 +12,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pointflow import __version__
 from pointflow.jobs.common import LABELED_DIM, MATRIX_DIM, labeled_points, seeds
 from pointflow.session import output_path, read_table
 from pointflow.streaming import feeds
 
 
 def _folders(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
-    key = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:16]
+    key = hashlib.md5(f"{os.path.abspath(data_dir)}|{__version__}".encode()).hexdigest()[:16]
     base = output_path(spark, "streams", name, key)
     return f"{base}/output", f"{base}/checkpoint"
 
