@@ -1,8 +1,8 @@
 """Streaming jobs over a data folder.
 
 The output and checkpoint folders are derived from the input folder and the library
-version, so running the job again continues the same stream: files already processed are not read again and
-every id is emitted exactly once.
+version, so running the job again continues the same stream: files already processed
+are not read again and every id is emitted exactly once.
 """
 
 from __future__ import annotations

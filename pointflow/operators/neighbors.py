@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pointflow.functions.vectors import euclidean_distance, squared_distance
 from pointflow.session import checkpoint_root
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_ROWS = 200_000
 DEFAULT_PAIRS_PER_TASK = 20_000_000
 MAX_BLOCKS = 512
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pointflow.functions.text import all_integer_tokens, is_blank, strip_one_cr, tab_fields, tokens
 
 CHUNK_LINES = 1_000_000
-BROADCAST_GROUPS = 1_000_000
+BROADCAST_GROUPS = 200_000
 LABELED_WIDTH = 10
 MATRIX_WIDTH = 13
 

@@ -38,10 +38,13 @@ def labeled_reasons(points: DataFrame, dim: int = LABELED_DIM) -> DataFrame:
 def one_per_id(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Collapse identical copies to one row per ``key``.
 
-    With ``partitions`` the rows are first hash-partitioned on the key into exactly that
-    many partitions; the de-duplication reuses that shuffle, and adaptive execution keeps
-    the count. Compute-heavy consumers (pair scoring) use it so that small inputs are
-    still spread over all cores instead of being coalesced into one task.
+    Without ``partitions`` the de-duplication aggregates partially in every task before
+    its shuffle, so an id delivered very many times sends at most one row per task.
+    With ``partitions`` the rows are hash-partitioned on the key into exactly that many
+    partitions and the de-duplication reuses that one shuffle (a count that adaptive
+    execution keeps): compute-heavy consumers such as pair scoring use it so that a small
+    table is still worked on by all cores instead of one coalesced task. Copies of an id
+    then meet in one task, where the sort-based de-duplication handles them in one pass.
     """
     if partitions:
         rows = rows.repartition(int(partitions), key)
