@@ -109,13 +109,12 @@ def squared_distance_on_dims(spark: SparkSession, data_dir: str) -> DataFrame:
 def truncated_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance from each point to its cluster mean, both truncated toward zero.
 
-    The K means are collected (K rows) and inlined; each point picks its own cluster's
-    mean with a CASE over K literal vectors."""
+    The K means are collected (K rows) and travel as one constant matrix; each point
+    reads its own cluster's mean from it by position."""
     assigned = _assigned(spark, data_dir)
     means = C.collect_means(assigned, MATRIX_DIM)
-    dist = F.lit(None).cast("double")
-    for cid, (_, vec) in sorted(means.items()):
-        dist = F.when(F.col("cluster_id") == cid, euclidean_distance("features", list(vec), MATRIX_DIM, truncate=True)).otherwise(dist)
+    cents = [(c, v) for c, (_, v) in sorted(means.items())]
+    dist = C.distance_to_own_centroid("features", "cluster_id", cents, MATRIX_DIM, truncate=True)
     return assigned.select("point_id", "cluster_id", dist.alias("distance"))
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from pointflow import __version__
 from pointflow.functions.report import bracketed_row, cluster_size_line
-from pointflow.functions.vectors import euclidean_distance
 from pointflow.jobs.common import LABELED_DIM, MATRIX_DIM, PLANE_DIM, labeled_points, matrix_points, plane_points, seed_ids, seeds
 from pointflow.operators import centroids as C
 from pointflow.operators.sampling import seed_pair
@@ -105,9 +104,7 @@ def bisecting_kmeans_single_pass(spark: SparkSession, data_dir: str, k: int = 4)
 def _total_cost(assigned: DataFrame, dim: int = MATRIX_DIM) -> float:
     """Sum over rows of the distance to the mean of their cluster (exact decimal sum)."""
     means = C.collect_means(assigned, dim)
-    d = F.lit(None).cast("double")
-    for cid, (_, vec) in sorted(means.items()):
-        d = F.when(F.col("cluster_id") == cid, euclidean_distance("features", list(vec), dim)).otherwise(d)
+    d = C.distance_to_own_centroid("features", "cluster_id", [(c, v) for c, (_, v) in sorted(means.items())], dim)
     row = assigned.agg(F.sum(d.cast(C.EXACT_SUM)).cast("double").alias("c")).collect()[0]
     return float(row.c or 0.0)
 
@@ -138,9 +135,7 @@ def bisecting_split_tree(spark: SparkSession, data_dir: str, k: int = 4) -> Data
 def profile_clusters(assigned: DataFrame, dim: int) -> DataFrame:
     """``cluster_id, n, centroid, cost, max_distance`` of rows ``(features, cluster_id)``."""
     means = C.collect_means(assigned, dim)
-    d = F.lit(None).cast("double")
-    for cid, (_, vec) in sorted(means.items()):
-        d = F.when(F.col("cluster_id") == cid, euclidean_distance("features", list(vec), dim)).otherwise(d)
+    d = C.distance_to_own_centroid("features", "cluster_id", [(c, v) for c, (_, v) in sorted(means.items())], dim)
     stats = assigned.withColumn("_d", d).groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("_d").cast(C.EXACT_SUM)).cast("double").alias("cost"),
