@@ -223,7 +223,8 @@ def knn_resubstitution_report(spark: SparkSession, data_dir: str, k: int = K, n:
     acc = N.accuracy(votes.withColumnRenamed("query_line", "_ql"), k, group=["file_name"])
     folder = run_folder(spark, "knn_resubstitution_report")
     saved = write_table(acc.select("file_name", "k", "n", "correct", "accuracy_pct"), f"{folder}/accuracy")
-    write_lines(saved.select(accuracy_line("accuracy_pct", time.time() - start, "k", "n").alias("line")), f"{folder}/report")
+    lines = saved.orderBy("file_name").select(accuracy_line("accuracy_pct", time.time() - start, "k", "n").alias("line"))
+    write_lines(lines, f"{folder}/report")
     return saved
 
 
@@ -275,7 +276,8 @@ def knn_random_split_report(spark: SparkSession, data_dir: str, k: int = 1000, s
     )
     folder = run_folder(spark, "knn_random_split_report")
     saved = write_table(acc, f"{folder}/accuracy")
-    write_lines(saved.select(accuracy_line("accuracy_pct", time.time() - start, "k", "n_test").alias("line")), f"{folder}/report")
+    lines = saved.orderBy("file_name").select(accuracy_line("accuracy_pct", time.time() - start, "k", "n_test").alias("line"))
+    write_lines(lines, f"{folder}/report")
     return saved
 
 
