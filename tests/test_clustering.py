@@ -162,3 +162,18 @@ def test_report_sizes_sum_to_valid_lines(spark, small_dir):
     _, rows = duck_rows(small_dir, "SELECT count(*) FROM matrix_lines")
     assert 0 < len(out) <= rows[0][0]
     assert {r.cluster_id for r in out} <= {1, 2, 3}
+
+
+def test_cluster_profile_matches_model(spark, small_dir, matrix):
+    ids, X = matrix
+    labels = model.bisecting(ids, X, 3)
+    got = {r.cluster_id: r for r in clj.cluster_profile(spark, small_dir).collect()}
+    assert set(got) == set(labels.tolist())
+    for cid, r in got.items():
+        rows = X[labels == cid]
+        mean = rows.sum(axis=0) / len(rows)
+        d = model.distances(rows, mean)
+        assert r.n == len(rows)
+        assert list(r.centroid) == list(mean)
+        assert abs(r.cost - float(d.sum())) <= 1e-9 * max(1.0, float(d.sum()))
+        assert r.max_distance == float(d.max())
