@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointflow.llm import line_dedup, substring_dedup
-from pointflow.session import read_table
+from pointflow.llm import line_dedup, mixing, packing, substring_dedup, token_store, top_products, url_filter
+from pointflow.llm.tokens import tokenizer_path
+from pointflow.session import checkpoint_root, read_table, run_folder
 
 
 def substring_dedup_digest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +20,33 @@ def substring_dedup_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without runs of three lines that an earlier document holds too."""
     return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its size in words, its source's size and target, and the words that the mix takes."""
+    mixed = mixing.mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens; one row for each piece."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path())
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as compressed token ids and read place, length and checksum of each back."""
+    checkpoint_root(spark)
+    path = run_folder(spark, "llm", "tokens")
+    token_store.write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer_path())
+    return token_store.read_tokens(spark, path).drop("ids")
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, rule and verdict of every page's URL."""
+    return url_filter.filter_urls(read_table(spark, data_dir, "pages").select("page_id", "url")).drop("url")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every twentieth one, components in 64ths."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return top_products.top_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20, scale=64)
