@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointflow.llm import line_dedup, mixing, packing, substring_dedup, token_store, top_products, url_filter
+from pointflow.llm import fingerprints, line_dedup, mixing, packing, substring_dedup, token_store, top_products, url_filter
 from pointflow.llm.tokens import tokenizer_path
 from pointflow.session import checkpoint_root, read_table, run_folder
 
@@ -50,3 +50,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings with the largest inner product for every twentieth one, components in 64ths."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return top_products.top_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20, scale=64)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every text and its edited text, and how like they and the next document's are."""
+    found = fingerprints.compare_with_next(read_table(spark, data_dir, "documents"))
+    return found.withColumn("edited_sha256", F.sha2("edited", 256)).drop("edited")
