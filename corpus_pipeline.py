@@ -1 +1,63 @@
-"""Prepare a corpus for training: filter, de-duplicate, mix and pack its documents."""
+"""Prepare a corpus for training: filter, de-duplicate, mix and pack its documents.
+
+Each stage is a function ``(spark, docs, data_dir) -> DataFrame``. It gets the documents
+that the stage before it has kept, written as Parquet and read again, so a failure costs
+one stage at most. All stages but the last return the columns of ``documents``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pointflow.llm import line_dedup, mixing, ngram_join, packing, quality
+from pointflow.llm.common import order_key, saved
+from pointflow.llm.tokens import tokenizer_path
+from pointflow.session import read_table
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop the documents that the quality classifier rejects."""
+    return quality.keep_good(docs, read_table(spark, data_dir, "labels")).select(docs.columns)
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop runs of three lines that came before, and the documents that have no line left."""
+    kept = line_dedup.remove_repeated_lines(docs).where("n_removed = 0 or n_removed < n_units")
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(docs.columns)
+
+
+def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near duplicates."""
+    groups = ngram_join.similar_groups(docs)
+    others = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_other")).distinct()
+    return docs.join(others, order_key() == F.col("_other"), "left_anti")
+
+
+def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Repeat or sample the documents of each source until the sources have their target sizes."""
+    return mixing.emit_copies(mixing.mix_sources(docs)).select(docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens; one row for each piece."""
+    return packing.pack_documents(docs, tokenizer_path())
+
+
+STAGES = [
+    ("quality classifier", keep_good_documents),
+    ("line dedup", drop_repeated_lines),
+    ("n-gram Jaccard join", keep_one_of_similar),
+    ("mixing sources", mix_to_targets),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all stages to the ``documents`` table of ``data_dir``."""
+    docs = read_table(spark, data_dir, "documents")
+    for name, stage in STAGES[:-1]:
+        docs = saved(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    return STAGES[-1][1](spark, docs, data_dir)

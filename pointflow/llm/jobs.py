@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointflow.llm import fingerprints, line_dedup, mixing, packing, substring_dedup, token_store, top_products, url_filter
+from pointflow.llm import fingerprints, line_dedup, mixing, ngram_join, packing, quality, substring_dedup, token_store, top_products, url_filter
 from pointflow.llm.tokens import tokenizer_path
 from pointflow.session import checkpoint_root, read_table, run_folder
 
@@ -56,3 +56,14 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every text and its edited text, and how like they and the next document's are."""
     found = fingerprints.compare_with_next(read_table(spark, data_dir, "documents"))
     return found.withColumn("edited_sha256", F.sha2("edited", 256)).drop("edited")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents grouped by links between those that share 90 % of their three-word shingles."""
+    return ngram_join.similar_groups(read_table(spark, data_dir, "documents"), n=3, percent=90)
+
+
+def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that the quality classifier accepts, with their probability of being bad."""
+    kept = quality.keep_good(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return kept.select("doc_id", "bad")
