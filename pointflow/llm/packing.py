@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pointflow.llm import tokens, words
 from pointflow.llm.common import saved
 
-RANKED_TOGETHER = 100_000
+RANKED_TOGETHER = 5_000
 
 
 def shortest_pack_first(histogram: dict[int, int], size: int) -> list[tuple[int, list[tuple[int, int]]]]:
