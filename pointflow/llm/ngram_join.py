@@ -1,12 +1,16 @@
 """Link documents whose sets of word n-grams are nearly the same.
 
 PartEnum signatures: sets of similar size form a band. In a band, similar sets differ in
-a bounded number ``k`` of n-grams. The n-grams are dealt to groups of three parts; with
-more than ``k / 2`` groups, some group holds at most one difference, so two of its three
-parts agree. Each set therefore emits, for each group, one signature for every two parts,
-and similar sets always share one. Sets that share a signature are candidates, and
+a bounded number ``k`` of n-grams. The n-grams are dealt to groups of four parts; with
+more than ``k / 2`` groups, some group holds at most one difference, so three of its four
+parts agree. Each set therefore emits, for each group, one signature for every three
+parts, and similar sets always share one. Sets that share a signature are candidates, and
 candidates are compared exactly.
 
+A document is left out first if so many of its n-grams stand in no other document that no
+set can be similar to its own; that needs a share of all n-grams only. It keeps texts
+that merely quote the same passage from becoming candidates.
+
 Documents with equal sets count once in the comparison. Within a block of documents, and
 then over all, those that share a signature are tied to one of them only, so large
 groups of copies never become all their pairs.
@@ -28,9 +32,11 @@ from pointflow.llm.components import components
 #: N-grams that are compared in one task; a larger group of candidates is cut into blocks of about half of it.
 TOGETHER = 1_500_000
 HUBS = 8
-_PAIRS = ((0, 1), (0, 2), (1, 2))
-_ROWS = "signature long, doc long, other long, same boolean, n long"
-_ARROW = pa.schema([("signature", pa.int64()), ("doc", pa.int64()), ("other", pa.int64()), ("same", pa.bool_()), ("n", pa.int64())])
+PARTS = 4
+#: A signature of fewer n-grams is left out where others must agree too; it may come from a passage that many texts quote.
+LEAST = 3
+_ROWS = "signature long, doc long, other long, same boolean"
+_ARROW = pa.schema([("signature", pa.int64()), ("doc", pa.int64()), ("other", pa.int64()), ("same", pa.bool_())])
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +66,7 @@ def bands(most: int, percent: int) -> np.ndarray:
     """Smallest size of each band up to size ``most``. Similar sets lie in one band or in neighbouring ones."""
     edges = [1]
     while edges[-1] <= most:
-        edges.append(edges[-1] * 100 * 100 // (percent * percent) + 1)
+        edges.append(edges[-1] * 100 // percent + 1)
     return np.array(edges)
 
 
@@ -74,31 +80,65 @@ def signatures(grams: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.n
     band = np.concatenate([own[sizes > 0], own[up] + 1])
     differ = 2 * (edges[band + 1] - 1) * (100 - percent) // (100 + percent)
     which, band, differ = which[differ > 0], band[differ > 0], differ[differ > 0]  # the others are equal or not similar
-    groups = (differ + 2) // 2
-    base = np.concatenate([[0], np.cumsum(3 * groups)])
+    # At most half as many groups as differences hold two or more, so one group more than the spare ones agrees.
+    spare = differ // 12
+    groups = differ // 2 + 1 + spare
+    base = np.concatenate([[0], np.cumsum(PARTS * groups)])
     lengths = sizes[which]
     item = np.repeat(np.arange(len(which)), lengths)
     gram = grams[np.arange(len(item)) + np.repeat(first[which] - (np.cumsum(lengths) - lengths), lengths)]
-    part = base[item] + (words.mix(gram) % (3 * groups[item]).astype(np.uint64)).astype(np.int64)
+    part = base[item] + (words.mix(gram) % (PARTS * groups[item]).astype(np.uint64)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.mix(gram[order] + np.uint64(1)))])
     edge = np.searchsorted(part[order], np.arange(base[-1] + 1))
-    sums = (total[edge[1:]] - total[edge[:-1]]).reshape(-1, 3)
+    sums, counts = (total[edge[1:]] - total[edge[:-1]]).reshape(-1, PARTS), np.diff(edge).reshape(-1, PARTS)
     item = np.repeat(np.arange(len(which)), groups)
-    place = ((np.arange(len(item)) - base[item] // 3) * 1024 + band[item]).astype(np.uint64)
-    made = [words.mix(words.mix(words.mix(place * np.uint64(4) + np.uint64(i)) + sums[:, a]) + sums[:, b]) for i, (a, b) in enumerate(_PAIRS)]
-    return np.concatenate(made), np.tile(which[item], 3)
+    place = ((np.arange(len(item)) - base[item] // PARTS) * 1024 + band[item]).astype(np.uint64)
+    without = place[:, None] * np.uint64(PARTS) + np.arange(PARTS, dtype=np.uint64)
+    made = words.mix(words.mix(without) + sums.sum(axis=1, keepdims=True) - sums)
+    held = counts.sum(axis=1, keepdims=True) - counts
+    # If no more groups than the spare ones have a signature of fewer than ``least`` n-grams, a similar set also shares
+    # one that has as many. That also holds for two sets with different limits, by the higher one.
+    limit = np.zeros(len(which), np.int64)
+    for least in range(1, LEAST + 1):
+        limit[np.bincount(item[(held < least).any(axis=1)], minlength=len(which)) <= spare] = least
+    emitted = held >= limit[item][:, None]
+    return made[emitted], np.repeat(which[item], PARTS).reshape(-1, PARTS)[emitted]
+
+
+def _sizes(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``doc, n, alone``: each document's set size, and whether no other set can be similar.
+
+    At most ``100 - percent`` per cent of a set's n-grams can be missing in a similar one.
+    So half as many again are looked up, chosen by their hashes, and the set is alone if
+    more than that limit are in no other document.
+    """
+    chosen = np.uint64(min(2**64 - 1, 2**64 * (100 - percent) * 3 // 200))
+
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.pieces(batches):
+            key = batch.column("_key").to_numpy()
+            grams, first = ngram_sets(batch.column("text"), n)
+            sizes = np.diff(first)
+            doc, low = np.repeat(key, sizes), words.mix(grams) <= chosen
+            columns = [pa.array(grams[low].view(np.int64)), pa.array(doc[low]), pa.nulls(int(low.sum()), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["gram", "doc", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(words.mix(key.view(np.uint64)).view(np.int64)), pa.array(key), pa.array(sizes, pa.int64())], ["gram", "doc", "n"])
+
+    grams = docs.select("_key", "text").mapInArrow(sampled, "gram long, doc long, n long")
+    grams = grams.groupBy("gram").agg(F.min("doc").alias("doc"), F.max("doc").alias("last"), F.max("n").alias("n"))
+    own = F.count_if((F.col("doc") == F.col("last")) & F.col("n").isNull())
+    sizes = grams.groupBy("doc").agg(F.max("n").alias("n"), own.alias("_own"))
+    return saved(sizes.select("doc", "n", (F.col("_own") * 100 > F.col("n") * (100 - percent)).alias("alone")), "sizes")
 
 
 def _candidates(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Rows with ``n`` (a document's set size), and with ``other`` (a candidate, or ``same`` set, of a smaller id)."""
+    """``doc, other, same``: a candidate of a smaller id, or one with the same set."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(signature, doc, other=None, same=False, size=None):
-            none = pa.nulls(len(doc), pa.int64())
-            signature = words.mix(doc.view(np.uint64)) if signature is None else signature
-            columns = [pa.array(signature.view(np.int64)), pa.array(doc), none if other is None else pa.array(other), pa.array(np.full(len(doc), same)), none if size is None else pa.array(size)]
-            return pa.RecordBatch.from_arrays(columns, schema=_ARROW)
+        def rows(signature, doc, other, same):
+            other = pa.nulls(len(doc), pa.int64()) if other is None else pa.array(other)
+            return pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(doc), other, pa.array(np.full(len(doc), same))], schema=_ARROW)
 
         def tied(signature, key, same):
             """One row for each signature, and the other documents that have it here tied to its first."""
@@ -107,14 +147,14 @@ def _candidates(docs: DataFrame, n: int, percent: int) -> DataFrame:
             new = np.concatenate([[True], signature[1:] != signature[:-1]])[: len(key)]
             leader = key[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
             links = np.unique(np.column_stack([key, leader])[key != leader], axis=0)
-            yield rows(signature[new], key[new], same=same)
-            yield rows(None, np.ascontiguousarray(links[:, 0]), np.ascontiguousarray(links[:, 1]), same)
+            yield rows(signature[new], key[new], None, same)
+            doc, other = np.ascontiguousarray(links.T)
+            yield rows(words.mix(doc.view(np.uint64)), doc, other, same)
 
         for batch in words.pieces(batches):
             key = batch.column("_key").to_numpy()
             grams, first = ngram_sets(batch.column("text"), n)
             sizes = np.diff(first).astype(np.int64)
-            yield rows(None, key, size=sizes)
             total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.mix(grams))])
             whole = words.mix(total[first[1:]] - total[first[:-1]] + sizes.view(np.uint64))
             full = np.flatnonzero(sizes)
@@ -127,10 +167,10 @@ def _candidates(docs: DataFrame, n: int, percent: int) -> DataFrame:
             yield from tied(signature, key[chosen][which], False)
 
     found = docs.select("_key", "text").mapInArrow(signed, _ROWS)
-    plain = F.col("other").isNull() & F.col("n").isNull()
+    plain = F.col("other").isNull()
     leader = F.min(F.when(plain, F.col("doc"))).over(Window.partitionBy("signature"))
     found = found.withColumn("other", F.when(plain, leader).otherwise(F.col("other")))
-    return saved(found.where("n is not null or doc != other").select("doc", "other", "same", "n"), "candidates")
+    return saved(found.where("doc != other").select("doc", "other", "same"), "candidates")
 
 
 def link_similar(grams: np.ndarray, first: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -192,26 +232,27 @@ def _verified(docs: DataFrame, members: DataFrame, n: int, percent: int) -> Data
 
 
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
+    """``doc_id, n_shingles, component_id`` for every document.
 
     Two documents are linked if their sets of distinct n-grams share at least ``percent``
     per cent of their union; ``component_id`` is the smallest id within reach, the
     document's own included. A text of fewer than n words is one n-gram; a null text, or
     one without words, has an empty set and no links. A null id comes before all others.
-    Rows that share an id count as one document when links are followed. An empty table
-    gives an empty one; other columns are not read. N-grams are compared by 64-bit hashes.
+    Rows that share an id are one document, with the links of each and the size of the
+    largest set. An empty table gives an empty one; other columns are not read. N-grams are compared by 64-bit hashes.
     """
     docs = docs.select(order_key().alias("_key"), "text")
-    found = _candidates(docs, n, percent)
-    links = found.where("other is not null").select(F.col("other").alias("a"), F.col("doc").alias("b"), "same")
+    sizes = _sizes(docs, n, percent)
+    docs = docs.join(sizes.where("n > 0 and not alone").select(F.col("doc").alias("_key")), "_key", "left_semi")
+    links = _candidates(docs, n, percent).select(F.col("other").alias("a"), F.col("doc").alias("b"), "same")
     same = links.where("same").select("a", "b")
     near = components(links.select("a", "b"))
-    group = found.where("n > 0").select(F.col("doc").alias("node"), "n").join(near, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    group = sizes.where("n > 0 and not alone").select(F.col("doc").alias("node"), "n").join(near, "node", "left").withColumn("component", F.coalesce("component", "node"))
     compared = group.join(same.select(F.col("b").alias("node")).distinct(), "node", "left_anti")
     exact = components(_verified(docs, saved(compared, "compared"), n, percent).union(same))
     id_of = lambda c: F.nullif(F.col(c), F.lit(-(2**63)).cast("long"))
     return (
-        found.where("n is not null").select(F.col("doc").alias("node"), F.col("n").alias("n_shingles")).join(exact, "node", "left")
+        sizes.select(F.col("doc").alias("node"), F.col("n").alias("n_shingles")).join(exact, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
         .select(id_of("node").alias("doc_id"), "n_shingles", id_of("component").alias("component_id"))
     )

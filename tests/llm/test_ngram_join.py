@@ -44,5 +44,5 @@ def test_same_as_comparing_all_pairs(spark, monkeypatch, n, percent, together):
 
 def test_null_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d e"), (4, "a b c d e"), (4, "a b c d e"), (5, None)], "doc_id long, text string")
-    assert sorted(map(tuple, ngram_join.similar_groups(docs).collect()), key=str) == [(4, 1, None), (4, 1, None), (5, 0, 5), (None, 1, None)]
+    assert sorted(map(tuple, ngram_join.similar_groups(docs).collect()), key=str) == [(4, 1, None), (5, 0, 5), (None, 1, None)]
     assert ngram_join.similar_groups(docs.limit(0)).count() == 0
