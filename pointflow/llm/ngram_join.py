@@ -243,8 +243,8 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     docs = docs.select(order_key().alias("_key"), "text")
     sizes = _sizes(docs, n, percent)
-    docs = docs.join(sizes.where("n > 0 and not alone").select(F.col("doc").alias("_key")), "_key", "left_semi")
-    links = _candidates(docs, n, percent).select(F.col("other").alias("a"), F.col("doc").alias("b"), "same")
+    in_company = docs.join(sizes.where("n > 0 and not alone").select(F.col("doc").alias("_key")), "_key", "left_semi")
+    links = _candidates(in_company, n, percent).select(F.col("other").alias("a"), F.col("doc").alias("b"), "same")
     same = links.where("same").select("a", "b")
     near = components(links.select("a", "b"))
     group = sizes.where("n > 0 and not alone").select(F.col("doc").alias("node"), "n").join(near, "node", "left").withColumn("component", F.coalesce("component", "node"))
