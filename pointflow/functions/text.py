@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TOKEN = r"^[+-]?[0-9]+$"
+INTEGER_TOKEN = r"\A[+-]?[0-9]+\z"
 WHITESPACE_RUN_TOKEN = r"[^ \t\r]+"
 
 

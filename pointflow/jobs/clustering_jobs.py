@@ -8,7 +8,6 @@ new output folder, so no lineage grows with the number of rounds.
 from __future__ import annotations
 
 import hashlib
-import os
 import time
 import uuid
 
@@ -179,8 +178,11 @@ def plane_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("point_id", F.col("cluster_id").cast("int"), "color")
 
 
-def _resume_folder(spark: SparkSession, data_dir: str, k: int) -> str:
-    params = f"{os.path.abspath(data_dir)}|refine|{k}|{EPSILON}|{MAX_ITERS}|{ROOT_SEED}|{SPLIT_SEED}|{__version__}"
+def _resume_folder(spark: SparkSession, points: DataFrame, k: int) -> str:
+    """The state belongs to these points and parameters: changed points start anew, wherever they are stored."""
+    row = F.xxhash64("point_id", "features")
+    content = tuple(points.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(row.cast("decimal(20,0)"))).first())
+    params = f"{content}|refine|{k}|{EPSILON}|{MAX_ITERS}|{ROOT_SEED}|{SPLIT_SEED}|{__version__}"
     key = hashlib.md5(params.encode()).hexdigest()[:16]
     return output_path(spark, "bisecting_kmeans_resume", key)
 
@@ -190,9 +192,10 @@ def bisecting_kmeans_resumable(
 ) -> BisectingResult:
     """Bisecting k-means that saves membership and centroids after the root and after
     every split in ``state_dir`` and, when restarted, continues from the last saved
-    split. The default folder is derived from the input path and the parameters."""
-    folder = state_dir or _resume_folder(spark, data_dir, k)
-    return _bisecting(k).fit(_points(spark, data_dir), state_dir=folder, stop_after=stop_after)
+    split. The default folder is derived from the points and the parameters."""
+    points = _points(spark, data_dir)
+    folder = state_dir or _resume_folder(spark, points, k)
+    return _bisecting(k).fit(points, state_dir=folder, stop_after=stop_after)
 
 
 def bisecting_kmeans_resume(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

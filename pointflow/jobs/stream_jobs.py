@@ -8,18 +8,17 @@ are not read again and every id is emitted exactly once.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pointflow import __version__
 from pointflow.jobs.common import LABELED_DIM, MATRIX_DIM, labeled_points, seeds
-from pointflow.session import output_path, read_table
+from pointflow.session import full_path, output_path, read_table
 from pointflow.streaming import feeds
 
 
 def _folders(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
-    key = hashlib.md5(f"{os.path.abspath(data_dir)}|{__version__}".encode()).hexdigest()[:16]
+    key = hashlib.md5(f"{full_path(data_dir)}|{__version__}".encode()).hexdigest()[:16]
     base = output_path(spark, "streams", name, key)
     return f"{base}/output", f"{base}/checkpoint"
 

@@ -9,6 +9,7 @@ single-machine runs need.
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -68,6 +69,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def full_path(path: str) -> str:
+    """A path that names the same folder from any working directory; a URI stays as it is."""
+    return path.rstrip("/") if "://" in path or path.startswith("file:") else os.path.abspath(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str):
     """Read one Parquet table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))

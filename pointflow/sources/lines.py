@@ -129,13 +129,14 @@ def filter_by_width(lines: DataFrame, width: int = MATRIX_WIDTH) -> DataFrame:
 def cast_features(lines: DataFrame, width: int = MATRIX_WIDTH, on_error: str = "fail") -> DataFrame:
     """Width-checked lines with their fields as ``array<bigint>``.
 
-    ``on_error='drop'`` drops lines with a non-integer field; ``'fail'`` (the default)
-    fails the job on the first such line.
+    ``on_error='drop'`` drops lines with a field that is no integer or does not fit in 64
+    bits; ``'fail'`` (the default) fails the job on the first such line.
     """
     if on_error not in ("fail", "drop"):
         raise ValueError("on_error is 'fail' or 'drop'")
     t = lines.withColumn("fields", tab_fields("line")).where(F.size("fields") == width)
-    ok = all_integer_tokens("fields", width)
+    fits = F.forall("fields", lambda x: x.try_cast("long").isNotNull())
+    ok = all_integer_tokens("fields", width) & fits
     values = F.array(*[F.get(F.col("fields"), i).try_cast("long") for i in range(width)])
     if on_error == "drop":
         return t.where(ok).select("file_name", "line_no", values.alias("features"))

@@ -28,17 +28,20 @@ from pyspark.sql import types as T
 from pointflow.functions.vectors import is_clean_vector
 from pointflow.operators.centroids import nearest_centroid
 from pointflow.operators.neighbors import classify
+from pointflow.session import read_table, table_path
 
 COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType(), False), T.StructField("path", T.StringType(), False)])
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` (``<folder>/<table>.parquet`` and any later
-    files matching that name) as they appear in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    """Stream table ``<folder>/<table>.parquet``: a single file, or a folder of part files
+    where later ones are read as they appear."""
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    parts = any(f"/{table}.parquet/" in file for file in read_table(spark, folder, table).inputFiles())
+    # A stream reads folders only, so a single file is picked out of the folder that holds it.
+    return reader.parquet(table_path(folder, table)) if parts else reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 def assign_centroid_stream(
