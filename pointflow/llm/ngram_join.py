@@ -243,13 +243,14 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     docs = docs.select(order_key().alias("_key"), "text")
     sizes = _sizes(docs, n, percent)
-    in_company = docs.join(sizes.where("n > 0 and not alone").select(F.col("doc").alias("_key")), "_key", "left_semi")
+    # Written once, so that neither the signatures nor the comparison sends the texts left out here.
+    in_company = saved(docs.join(sizes.where("n > 0 and not alone").select(F.col("doc").alias("_key")), "_key", "left_semi"), "in-company")
     links = _candidates(in_company, n, percent).select(F.col("other").alias("a"), F.col("doc").alias("b"), "same")
     same = links.where("same").select("a", "b")
     near = components(links.select("a", "b"))
     group = sizes.where("n > 0 and not alone").select(F.col("doc").alias("node"), "n").join(near, "node", "left").withColumn("component", F.coalesce("component", "node"))
     compared = group.join(same.select(F.col("b").alias("node")).distinct(), "node", "left_anti")
-    exact = components(_verified(docs, saved(compared, "compared"), n, percent).union(same))
+    exact = components(_verified(in_company, saved(compared, "compared"), n, percent).union(same))
     id_of = lambda c: F.nullif(F.col(c), F.lit(-(2**63)).cast("long"))
     return (
         sizes.select(F.col("doc").alias("node"), F.col("n").alias("n_shingles")).join(exact, "node", "left")
