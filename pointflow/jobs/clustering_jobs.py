@@ -49,6 +49,16 @@ def kmeans_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     return lloyd(_points(spark, data_dir), cents, MATRIX_DIM, max_iters=100).assignment
 
 
+def kmeans_centroid_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every round of :func:`kmeans_until_stable`, to audit its convergence: ``round,
+    cluster_id, centroid, n_changed``. Round 0 assigns points to the given centroids;
+    ``n_changed`` counts the points of all clusters that left theirs, null in round 0."""
+    cents = seeds(spark, data_dir, "matrix-k3", MATRIX_DIM)
+    trace = lloyd(_points(spark, data_dir), cents, MATRIX_DIM, max_iters=100).trace
+    rows = [(i, c, list(v), changed) for i, (centroids, changed) in enumerate(trace) for c, v in centroids]
+    return spark.createDataFrame(rows, "round int, cluster_id int, centroid array<double>, n_changed bigint")
+
+
 def kmeans_until_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-means from hash-sampled seeds (seed 4096) until the centroids move by at most
     200, with at most three extra rounds: ``point_id, cluster_id``."""

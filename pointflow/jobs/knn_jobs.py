@@ -56,17 +56,33 @@ def knn_join(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     return nb.select("query_id", F.col("rank").cast("int"), F.col("point_id").alias("neighbor_id"), "distance", "label")
 
 
-def knn_self_join(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+def knn_self_join(spark: SparkSession, data_dir: str, k: int = K, exclude_self: bool = False) -> DataFrame:
     """For every clean labelled point, its k nearest points of the same source file,
-    itself included. Candidates are restricted to the point's source by an equi-join
+    itself included unless ``exclude_self``. Candidates are restricted to the point's source by an equi-join
     (broadcast, or a per-source block grid that spreads a hot source over many tasks)."""
     pts = labeled_points(spark, data_dir, for_scoring=True)
     q = pts.select(F.col("point_id").alias("query_id"), "source", "features")
     t = pts.select(F.col("point_id").alias("neighbor_id"), "label", "source", "features")
-    nb = N.knn_join(q, t, k, LABELED_DIM, train_cols=["neighbor_id", "label"], order="neighbor_id", by="source")
+    own = ("query_id", "neighbor_id") if exclude_self else None
+    nb = N.knn_join(q, t, k, LABELED_DIM, train_cols=["neighbor_id", "label"], order="neighbor_id", by="source", exclude_self=own)
     return nb.select(F.col("query_id").alias("point_id"), F.col("rank").cast("int"), "neighbor_id", "distance", "label")
 
 
+def knn_self_join_exclusive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every clean labelled point, its 4 nearest other points of the same source file."""
+    return knn_self_join(spark, data_dir, exclude_self=True)
+
+
+def knn_label_audit(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """Labelled points whose k nearest other points of the same source file vote for
+    another class, as candidates for wrong labels: ``point_id, source, label, predicted,
+    votes, neighbors``. Points whose label is confirmed have no row."""
+    votes = N.neighbor_votes(knn_self_join(spark, data_dir, k, exclude_self=True), "point_id")
+    points = labeled_points(spark, data_dir).select("point_id", "source", "label")
+    found = points.join(N.majority_vote(votes, "point_id"), "point_id").where("predicted != label")
+    return found.select("point_id", "source", "label", "predicted", "votes", "neighbors")
+
+
 def approx_knn_join(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     """Approximate k nearest training points of every query by probing the 8 nearest of
     32 coarse cells; distances of the returned points are exact."""

@@ -104,6 +104,25 @@ SELECT * FROM (
   FROM clean_labeled q JOIN clean_labeled t ON q.source = t.source
 ) WHERE rank <= 4"""
 
+KNN_SELF_JOIN_EXCLUSIVE_SQL = f"""WITH {CLEAN_LABELED}
+SELECT * FROM (
+  SELECT q.point_id, (row_number() OVER (PARTITION BY q.point_id ORDER BY {dist_sql('q.features', 't.features', 9)}, t.point_id))::INT AS rank,
+         t.point_id AS neighbor_id, {dist_sql('q.features', 't.features', 9)} AS distance, t.label
+  FROM clean_labeled q JOIN clean_labeled t ON q.source = t.source AND q.point_id <> t.point_id
+) WHERE rank <= 4"""
+
+KNN_LABEL_AUDIT_SQL = f"""WITH {CLEAN_LABELED},
+voters AS ({KNN_SELF_JOIN_EXCLUSIVE_SQL.removeprefix(f"WITH {CLEAN_LABELED}")}),
+tally AS (SELECT point_id, label, count(*) AS votes, min(rank) AS first_rank FROM voters GROUP BY ALL),
+won AS (
+  SELECT point_id, label AS predicted, votes, (sum(votes) OVER (PARTITION BY point_id))::BIGINT AS neighbors,
+         row_number() OVER (PARTITION BY point_id ORDER BY votes DESC, first_rank) AS place
+  FROM tally
+)
+SELECT c.point_id, c.source, c.label, w.predicted, w.votes, w.neighbors
+FROM clean_labeled c JOIN won w ON c.point_id = w.point_id AND w.place = 1
+WHERE w.predicted <> c.label"""
+
 # -- reports over raw lines ---------------------------------------------------------------
 
 VALID_LABELED_LINES = r"""tok AS (SELECT file_name, line_no, regexp_extract_all(line, '[^ \t\r]+') AS t FROM labeled_lines),

@@ -212,7 +212,8 @@ def knn_join(
         return top_k(pairs, k, query_key=key, order=order)
     checkpoint_root(queries.sparkSession)
     bound = sample_bound(queries, train, k, dim, key, qk, common, order).checkpoint(eager=True)
-    bounded = queries.join(F.broadcast(bound) if bound.count() <= broadcast_rows else bound, key, "left")
+    bound = bound.select(F.struct(*key).alias("_key"), "_bound")  # a struct also matches where a key column is null
+    bounded = queries.withColumn("_key", F.struct(*key)).join(F.broadcast(bound) if bound.count() <= broadcast_rows else bound, "_key", "left").drop("_key")
     pairs = candidate_pairs(bounded, train, dim, query_key=qk, query_extra=["_bound"], **common)
     kept = pairs.where(F.col("_bound").isNull() | (F.col("distance") <= F.col("_bound"))).drop("_bound")
     return top_k(kept, k, query_key=key, order=order)

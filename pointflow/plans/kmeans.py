@@ -41,12 +41,17 @@ def vector_shift(a: Sequence[float], b: Sequence[float]) -> float:
 
 @dataclass
 class KMeansResult:
-    """Final assignment (``id, cluster_id``), final centroids and the updates run."""
+    """Final assignment (``id, cluster_id``), final centroids and the updates run.
+
+    ``trace`` has, per round of :func:`kmeans_until_stable`, the centroids that points were
+    assigned to and the number of points that changed cluster (None in the first round).
+    """
 
     assignment: DataFrame
     centroids: list[tuple[int, tuple[float, ...]]]
     updates: int
     shifts: list[float] = field(default_factory=list)
+    trace: list[tuple[Centroids, int | None]] = field(default_factory=list)
 
 
 def _round_stats(points: DataFrame, previous: Centroids, current: Centroids, dim: int, features: str, truncate: bool):
@@ -88,18 +93,19 @@ def kmeans_until_stable(
     try:
         current = [(int(c), tuple(float(x) for x in v)) for c, v in init]
         means = collect_means(assign_nearest(pts, current, dim, features=features, truncate=truncate), dim, features)
-        updates = 0
+        updates, trace = 0, [(current, None)]
         while updates < max_iters:
             nxt = updated_centroids(current, means)
             updates += 1
             means, changed = _round_stats(pts, current, nxt, dim, features, truncate)
             current = nxt
+            trace.append((current, changed))
             if changed == 0:
                 break
         result = _materialize(pts, current, dim, id_cols, features, truncate)
     finally:
         pts.unpersist()
-    return KMeansResult(result, current, updates)
+    return KMeansResult(result, current, updates, trace=trace)
 
 
 def two_means(

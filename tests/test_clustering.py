@@ -41,6 +41,20 @@ def test_kmeans_until_stable_matches_model(spark, small_dir, matrix):
     assert got == dict(zip(ids.tolist(), expected.tolist()))
 
 
+def test_centroid_trace_matches_model(spark, small_dir, matrix):
+    _, X = matrix
+    cents = seeds(small_dir, "matrix-k3")
+    labels, expected = model.nearest(X, cents), [(cents, None)]
+    while expected[-1][1] != 0:
+        cents = model.means(X, labels, cents)
+        before, labels = labels, model.nearest(X, cents)
+        expected.append((cents, int((before != labels).sum())))
+    got = clj.kmeans_centroid_trace(spark, small_dir).orderBy("round", "cluster_id").collect()
+    flat = [(i, c, v, n) for i, (centroids, n) in enumerate(expected) for c, v in sorted(centroids)]
+    assert [(r.round, r.cluster_id, r.n_changed) for r in got] == [(i, c, n) for i, c, _, n in flat]
+    assert all(np.allclose(r.centroid, v) for r, (_, _, v, _) in zip(got, flat))
+
+
 def test_kmeans_until_tolerance_matches_model(spark, small_dir, matrix):
     ids, X = matrix
     a, b = model.seed_pair(ids, X, 4096)

@@ -56,6 +56,8 @@ CASES = {
     "knn_confusion_matrix": (kj.knn_confusion_matrix, ks.KNN_CONFUSION_MATRIX_SQL),
     "knn_per_class_recall": (kj.knn_per_class_recall, ks.KNN_PER_CLASS_RECALL_SQL),
     "knn_self_join": (kj.knn_self_join, ks.KNN_SELF_JOIN_SQL),
+    "knn_self_join_exclusive": (kj.knn_self_join_exclusive, ks.KNN_SELF_JOIN_EXCLUSIVE_SQL),
+    "knn_label_audit": (kj.knn_label_audit, ks.KNN_LABEL_AUDIT_SQL),
     "knn_resubstitution_report": (kj.knn_resubstitution_report, ks.KNN_RESUBSTITUTION_REPORT_SQL),
     "knn_holdout_report": (kj.knn_holdout_report, ks.KNN_HOLDOUT_REPORT_SQL),
     "knn_random_split_report": (kj.knn_random_split_report, ks.KNN_RANDOM_SPLIT_REPORT_SQL),
@@ -85,7 +87,7 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     assert compare(job(spark, odd_dir), odd_dir, sql) == []
 
 
-@pytest.mark.parametrize("name", ["knn_classify", "worst_cluster", "cluster_members", "scan_text_lines", "knn_self_join"])
+@pytest.mark.parametrize("name", ["knn_classify", "worst_cluster", "cluster_members", "scan_text_lines", "knn_self_join", "knn_label_audit"])
 def test_matches_reference_sql_small(spark, small_dir, name):
     if name not in CASES:
         pytest.skip("no reference statement")
