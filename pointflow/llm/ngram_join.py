@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointflow.llm import words
-from pointflow.llm.common import order_key, saved
+from pointflow.llm.common import order_key, saved, saved_by_key
 from pointflow.llm.components import components
 
 #: N-grams that are compared in one task; a larger group of candidates is cut into blocks of about half of it.
@@ -228,7 +228,7 @@ def _verified(docs: DataFrame, members: DataFrame, n: int, percent: int) -> Data
         ]
         return pa.table([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    return docs.select("_key", "text").join(members, "_key").groupBy("cell").applyInArrow(compare, "a long, b long")
+    return docs.select("_key", "text").join(members.hint("shuffle_hash"), "_key").groupBy("cell").applyInArrow(compare, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -241,16 +241,16 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     Rows that share an id are one document, with the links of each and the size of the
     largest set. An empty table gives an empty one; other columns are not read. N-grams are compared by 64-bit hashes.
     """
-    docs = docs.select(order_key().alias("_key"), "text")
+    # Texts are sent by id once; the two joins that pick documents then send ids only.
+    docs = saved_by_key(docs.select(order_key().alias("_key"), "text"), "_key", "texts")
     sizes = _sizes(docs, n, percent)
-    # Written once, so that neither the signatures nor the comparison sends the texts left out here.
-    in_company = saved(docs.join(sizes.where("n > 0 and not alone").select(F.col("doc").alias("_key")), "_key", "left_semi"), "in-company")
-    links = _candidates(in_company, n, percent).select(F.col("other").alias("a"), F.col("doc").alias("b"), "same")
+    in_company = sizes.where("n > 0 and not alone").select(F.col("doc").alias("_key"))
+    links = _candidates(docs.join(in_company.hint("shuffle_hash"), "_key", "left_semi"), n, percent).select(F.col("other").alias("a"), F.col("doc").alias("b"), "same")
     same = links.where("same").select("a", "b")
     near = components(links.select("a", "b"))
     group = sizes.where("n > 0 and not alone").select(F.col("doc").alias("node"), "n").join(near, "node", "left").withColumn("component", F.coalesce("component", "node"))
     compared = group.join(same.select(F.col("b").alias("node")).distinct(), "node", "left_anti")
-    exact = components(_verified(in_company, saved(compared, "compared"), n, percent).union(same))
+    exact = components(_verified(docs, saved(compared, "compared"), n, percent).union(same))
     id_of = lambda c: F.nullif(F.col(c), F.lit(-(2**63)).cast("long"))
     return (
         sizes.select(F.col("doc").alias("node"), F.col("n").alias("n_shingles")).join(exact, "node", "left")
