@@ -110,6 +110,27 @@ def bisecting_kmeans_single_pass(spark: SparkSession, data_dir: str, k: int = 4)
     return _bisecting(k, "single").fit(_points(spark, data_dir)).assignment
 
 
+def bisecting_kmeans_truncated_costs(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Costs per cluster of the single-pass and the refined clustering, side by side.
+
+    ``method, cluster_id, n, cost, int_cost``: ``cost`` adds up the distances between the
+    points and the centroid that the method set last, both truncated toward zero;
+    ``int_cost`` adds up only the whole part of each distance.
+    """
+    parts = []
+    for method, mode in (("single_pass", ["single"]), ("refined", [])):
+        result = _bisecting(k, *mode).fit(_points(spark, data_dir))
+        placed = result.membership_at(max(0, len(result.history) - 1))
+        away = C.distance_to_own_centroid("features", "cluster_id", sorted(result.centroids.items()), MATRIX_DIM, truncate=True)
+        costs = placed.select(F.col("cluster_id").cast("int"), away.alias("_d")).groupBy("cluster_id").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.col("_d").cast(C.EXACT_SUM)).cast("double").alias("cost"),
+            F.sum(F.floor("_d")).cast("long").alias("int_cost"),
+        )
+        parts.append(costs.select(F.lit(method).alias("method"), "cluster_id", "n", "cost", "int_cost"))
+    return parts[0].union(parts[1])
+
+
 def _total_cost(assigned: DataFrame, dim: int = MATRIX_DIM) -> float:
     """Sum over rows of the distance to the mean of their cluster (exact decimal sum)."""
     means = C.collect_means(assigned, dim)

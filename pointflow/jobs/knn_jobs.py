@@ -109,9 +109,11 @@ def knn_classify(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     return write_table(preds, run_folder(spark, "knn_classify", "predictions"))
 
 
-def knn_evaluate_holdout(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
-    """Accuracy of k-NN on the labelled clean queries: ``k, n, correct, accuracy_pct``."""
-    preds = _predict(_queries(spark, data_dir, labelled_only=True), _train(spark, data_dir), k)
+def knn_evaluate_holdout(spark: SparkSession, data_dir: str, k: int = K, n: int | None = None) -> DataFrame:
+    """Accuracy of k-NN on the labelled clean queries: ``k, n, correct, accuracy_pct``.
+    With ``n``, only the n queries of the lowest ids are judged."""
+    queries = _queries(spark, data_dir, labelled_only=True)
+    preds = _predict(queries if n is None else queries.orderBy("query_id").limit(n), _train(spark, data_dir), k)
     return N.accuracy(preds, k)
 
 

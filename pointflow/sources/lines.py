@@ -17,7 +17,7 @@ Validity rules:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointflow.functions.text import all_integer_tokens, is_blank, strip_one_cr, tab_fields, tokens
@@ -28,6 +28,27 @@ LABELED_WIDTH = 10
 MATRIX_WIDTH = 13
 
 
+def read_text_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Text files as ``file_name, line_no, line``, the input of the other readers here.
+
+    ``file_name`` is the full path; ``line_no`` counts from 1 in each file. Lines end with
+    ``\\n``; a ``\\r`` before it stays. Spark cuts large files into blocks: lines are numbered in
+    each block, after the lines of the blocks before it, so no task sees a whole large file.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_order"),
+        F.col("value").alias("line"),
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    blocks = blocks.select("file_name", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("_order"))
+    numbered = lines.withColumn("_place", place).join(blocks, ["file_name", "_block"])
+    return numbered.select("file_name", (F.col("_before") + F.col("_place")).alias("line_no"), "line")
+
+
 def with_line_ids(lines: DataFrame, file_col: str = "file_name", line_col: str = "line_no", id_col: str = "id", chunk: int = CHUNK_LINES) -> DataFrame:
     """Add ``id``: 0-based position of each row in ``(file_col, line_col)`` order.
 

@@ -191,3 +191,11 @@ def test_cluster_profile_matches_model(spark, small_dir, matrix):
         assert list(r.centroid) == list(mean)
         assert abs(r.cost - float(d.sum())) <= 1e-9 * max(1.0, float(d.sum()))
         assert r.max_distance == float(d.max())
+
+
+def test_truncated_costs_cover_all_points(spark, small_dir):
+    rows = clj.bisecting_kmeans_truncated_costs(spark, small_dir).collect()
+    _, [(clean,)] = duck_rows(small_dir, f"WITH {CLEAN_MATRIX} SELECT count(*) FROM clean_matrix")
+    for method in ("single_pass", "refined"):
+        assert sum(r.n for r in rows if r.method == method) == clean
+    assert all(r.int_cost <= r.cost < r.int_cost + r.n for r in rows)
