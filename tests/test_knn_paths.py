@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from pointflow.jobs import knn_jobs
 from pointflow.operators import neighbors as N
 
 
@@ -40,3 +41,8 @@ def test_exclude_self(spark, tables):
     queries, train = tables
     rows = N.knn_join(queries, train, 2, 3, exclude_self=("query_id", "point_id"), prune=True).collect()
     assert all(r.query_id != r.point_id for r in rows)
+
+
+def test_holdout_of_the_first_queries(spark, small_dir):
+    row = knn_jobs.knn_evaluate_holdout(spark, small_dir, n=5).first()
+    assert (row.k, row.n) == (4, 5) and row.accuracy_pct == 20.0 * row.correct
