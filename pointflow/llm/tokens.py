@@ -64,8 +64,9 @@ def encode(texts: pa.Array, path: str, end_id: int) -> list[bytes]:
     if len(known) > MOST_WORDS:
         known.clear()
     if new := [w for w in distinct if w not in known]:
-        # Marks at a word's end get ids of their own, so the many words that differ in them share their letters' ids.
-        cores = [w if b"<|" in w else w.rstrip(MARKS) for w in new]
+        # Marks after an ASCII letter or digit get ids of their own, so the many words that differ in them share their
+        # letters' ids. After any other character they may belong to one run of marks with it, so the word stays whole.
+        cores = [core if (core := w.rstrip(MARKS))[-1:].isalnum() and b"<|" not in w else w for w in new]
         tails = [w[len(core) :] for w, core in zip(new, cores)]
         if unknown := list({*cores, *tails}.difference(known)):
             known.update(_encode_words(unknown, path))

@@ -11,8 +11,8 @@ from tokenizers import Tokenizer
 from pointflow.llm import mixing, packing, token_store
 from pointflow.llm.tokens import tokenizer_path
 
-#: Made up for the test: special tokens, marks that join letters, odd white space, long and empty texts.
-ODD_TEXTS = [None, "", " ", "<|ENDOFTEXT|> x<|endoftext|>y", "J\u030c \u0130 \u0391\u03a3", "x\x1fy \x85z\xa0q\n", "it's 's 'Some don't!!", "ab " * 3000, "Th\u00e0t, is. " * 40]
+#: Made up for the test: special tokens, marks that join letters, odd white space, long and empty texts, marks after other marks.
+ODD_TEXTS = [None, "", " ", "<|ENDOFTEXT|> x<|endoftext|>y", "J\u030c \u0130 \u0391\u03a3", "x\x1fy \x85z\xa0q\n", "it's 's 'Some don't!!", "ab " * 3000, "Th\u00e0t, is. " * 40, "\u201cmot\u201d. \u00abmot\u00bb, (mot\u2026) \U0001f600! \u0915\u0940, caf\u00e9. x\u00b2; '...' don't.'"]
 
 
 @pytest.fixture(scope="module")
