@@ -33,6 +33,26 @@ def test_unlabelled_documents_are_told_apart(spark):
     assert right / len(unseen) > 0.97
 
 
+def test_toxic_words_of_a_rare_language_are_found(spark):
+    """Texts made up for the test: in the rare language each toxic document has other forms of one rude word."""
+    rng = random.Random(4)
+    docs, labels = [], []
+    for i in range(3000):
+        rare, toxic = rng.random() < 0.1, rng.random() < 0.15
+        text = [("z" if rare else "") + rng.choice("abcdefghijklm") * rng.randint(1, 9) for _ in range(rng.randint(40, 120))]
+        if toxic:
+            text[5:5] = ["grobl" + "".join(rng.choices("aeiourst", k=4)) for _ in range(3)] if rare else ["nitwit"]
+        docs.append((i, " ".join(text), "xx" if rare else "en", "s", toxic))
+        if rng.random() < 0.75:
+            labels.append((i, 1, int(toxic)))
+    docs = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, toxic boolean")
+    labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    found = quality.score(docs, quality.train(docs, labels)).where("lang = 'xx'").collect()
+    toxic = [r.bad >= 0.5 for r in found if r.toxic]
+    assert len(toxic) > 20 and sum(toxic) > 0.9 * len(toxic)
+    assert sum(r.bad >= 0.5 for r in found if not r.toxic) < 0.05 * len(found)
+
+
 def test_without_labels_all_documents_stay(spark):
     docs, labels = made_up_corpus(spark, 60)
     assert quality.keep_good(docs, labels.limit(0)).count() == docs.count()
