@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointflow.llm import fingerprints, line_dedup, mixing, ngram_join, packing, quality, substring_dedup, token_store, top_products, url_filter
+from pointflow.llm import alignment, fingerprints, line_dedup, mixing, ngram_join, packing, quality, simhash, substring_dedup, token_store, top_products, url_filter
 from pointflow.llm.tokens import tokenizer_path
 from pointflow.session import checkpoint_root, read_table, run_folder
 
@@ -67,3 +67,14 @@ def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts, with their probability of being bad."""
     kept = quality.keep_good(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return kept.select("doc_id", "bad")
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and its group by fingerprints that differ in at most four bits."""
+    return simhash.similar_fingerprints(read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece tokenizer go together in every document."""
+    ranks, model = tokenizer_path("byte_bpe_50k.tiktoken"), tokenizer_path("piece_bpe_32k.model")
+    return alignment.align_documents(read_table(spark, data_dir, "documents"), ranks, model)
