@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +25,8 @@ from pointflow.llm.common import saved
 
 #: How byte-level BPE of this family splits a text before it merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Bytes of ids in the known windows, above which they are forgotten before the next piece.
-MOST_KNOWN = 8 << 20
+#: Ids in the known windows, above which these are forgotten before the next piece.
+MOST_KNOWN = 2_000_000
 _PIECE = "piece long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, groups_sha256 array<string>, pairs array<long>, pair_docs array<int>, docs array<int>, times array<int>"
 
 
@@ -68,22 +67,25 @@ class Windows:
         self.number: dict[tuple[bytes, bytes], int] = {}
         self.texts, self.groups, self.links, self.first, self.held = [], [], [], [0], 0
 
-    def align(self, key: tuple[bytes, bytes]) -> int:
+    def align(self, a: list[int], b: list[int]) -> int:
         """Cut the window where tokens of both end; all of A's and B's tokens between two cuts are linked."""
-        ids = [np.frombuffer(k, "<u4").tolist() for k in key]
-        ends = [list(accumulate(map(size.__getitem__, own))) for size, own in zip(self.sizes, ids)]
-        groups, at = [], [0, 0]
-        for end in sorted(set(ends[0]).intersection(ends[1])):
-            to = [e.index(end, i) + 1 for e, i in zip(ends, at)]
-            groups.append([own[i:j] for own, i, j in zip(ids, at, to)])
-            at = to
-        self.texts.append(";".join("|".join(",".join(map(str, side)) for side in group) for group in groups))
-        self.groups.append(len(groups))
-        self.links += [x << 32 | y for a, b in groups for x in a for y in b]
+        a_sizes, b_sizes = self.sizes
+        texts, i, j, ahead, n = [], 0, 0, 0, 0
+        for m, token in enumerate(a, 1):
+            ahead += a_sizes[token]  # bytes that A has and B does not have yet
+            while ahead > 0:
+                ahead -= b_sizes[b[n]]
+                n += 1
+            if ahead == 0:
+                left, right = a[i:m], b[j:n]
+                self.links += [x << 32 | y for x in left for y in right]
+                texts.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
+                i, j = m, n
+        self.texts.append(";".join(texts))
+        self.groups.append(len(texts))
         self.first.append(len(self.links))
-        self.held += len(key[0]) + len(key[1])
-        self.number[key] = len(self.texts) - 1
-        return self.number[key]
+        self.held += len(a) + len(b)
+        return len(self.texts) - 1
 
 
 def windows_of(tokenizers: Tokenizers, known: Windows, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -101,21 +103,34 @@ def windows_of(tokenizers: Tokenizers, known: Windows, texts: list[str | None])
     both[b_ends] = True
     a_cut = np.flatnonzero(anchor & both[a_ends]) + 1
     b_cut = np.searchsorted(b_ends, a_ends[a_cut - 1]) + 1
-    edges = [np.concatenate([[0], 4 * cut]).tolist() for cut in (a_cut, b_cut)]
-    a_raw, b_raw, number, align = a.tobytes(), b.tobytes(), known.number, known.align
-    window = np.empty(len(a_cut), np.int64)
-    for n, (i, j, k, m) in enumerate(zip(edges[0], edges[0][1:], edges[1], edges[1][1:])):
-        key = a_raw[i:j], b_raw[k:m]
+    # Equal windows of the piece are found by their hashes, so each distinct one is looked up once.
+    _, pick, place = np.unique(_run_hashes(a, a_cut) ^ words.mix(_run_hashes(b, b_cut)), return_index=True, return_inverse=True)
+    distinct, number = [], known.number
+    begins = [np.concatenate([[0], cut])[pick].tolist() for cut in (a_cut, b_cut)]
+    for i, k, j, m in zip(begins[0], a_cut[pick].tolist(), begins[1], b_cut[pick].tolist()):
+        key = a[i:k].tobytes(), b[j:m].tobytes()
         found = number.get(key)
-        window[n] = align(key) if found is None else found
-    return *counts, np.searchsorted(a_cut, np.concatenate([[0], text_ends]), "right"), window
+        if found is None:
+            found = number[key] = known.align(a[i:k].tolist(), b[j:m].tolist())
+        distinct.append(found)
+    return *counts, np.searchsorted(a_cut, np.concatenate([[0], text_ends]), "right"), np.array(distinct, np.int64)[place]
+
+
+def _run_hashes(ids: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """A hash of the ids up to each cut, from the one before."""
+    begins = np.concatenate([[0], cuts])[:-1]
+    place = np.arange(len(ids)) - np.repeat(begins, cuts - begins)
+    return np.add.reduceat(words.mix(words.mix(ids + np.uint64(1)) + place.astype(np.uint64)), begins) if len(cuts) else np.zeros(0, np.uint64)
 
 
 def document_pairs(known: Windows, first: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``pairs, pair_docs, docs, times``: the distinct id pairs (A's id in the high half), how many documents link
     each, and, pair by pair, which documents these are and how often each links it."""
     doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    held, at = np.unique(window, return_inverse=True)
+    held = np.flatnonzero(np.bincount(window, minlength=1))
+    place = np.zeros(len(known.texts) + 1, np.int64)
+    place[held] = np.arange(len(held))
+    at = place[window]
     begins = np.array(known.first)
     begin, size = begins[held], begins[held + 1] - begins[held]
     # The links of the windows that occur here, and then those of every document's windows.

@@ -63,10 +63,11 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_join.similar_groups(read_table(spark, data_dir, "documents"), n=3, percent=90)
 
 
-def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts, with their probability of being bad."""
-    kept = quality.keep_good(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
-    return kept.select("doc_id", "bad")
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being bad, and whether the quality classifier accepts it."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = quality.score(docs, quality.train(docs, read_table(spark, data_dir, "labels")))
+    return scored.select("doc_id", "bad", (F.col("bad") < quality.MOST_BAD).alias("accepted"))
 
 
 def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

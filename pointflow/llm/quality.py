@@ -24,6 +24,8 @@ from pointflow.llm import words
 from pointflow.llm.common import without
 
 SPACE = 1 << 20
+#: Bytes of text whose features are found at a time; they take about forty times as much memory.
+PIECE = 1 << 20
 LEVELS = 12
 SAMPLE = 12_000
 MOST_FEATURES = 512
@@ -31,6 +33,8 @@ MOST_FEATURES = 512
 BEGINNING = 4
 ROUNDS = 3
 SURE = 0.97
+#: From this probability of being bad on, a document is rejected.
+MOST_BAD = 0.5
 
 
 def _shares(flags: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -209,7 +213,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
     rows = docs.select("doc_id", "text", F.coalesce(language, F.lit("")).alias("_language"), _metadata(docs).alias("_metadata")).join(chosen, "doc_id")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.pieces(batches):
+        for batch in words.pieces(batches, size=PIECE):
             row, feature = text_features(batch.column("text"))
             edges = np.searchsorted(row, np.arange(batch.num_rows + 1))
             packed = [feature[a:b].astype("<u4").tobytes() for a, b in zip(edges[:-1], edges[1:])]
@@ -237,7 +241,7 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         wanted = model.text.weights[:SPACE] != 0
-        for batch in words.pieces(batches):
+        for batch in words.pieces(batches, size=PIECE):
             metadata = batch.column("_metadata")
             row = np.repeat(np.arange(batch.num_rows), np.diff(metadata.offsets.to_numpy()))
             by_metadata = model.metadata.logits(row, metadata.flatten().to_numpy(), batch.num_rows)
@@ -248,7 +252,7 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.withColumn("_metadata", _metadata(docs)).mapInArrow(judge, out)
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, most: float = 0.5) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame, most: float = MOST_BAD) -> DataFrame:
     """The documents whose probability of being bad is below ``most``, with that probability as ``bad``.
 
     Without any bad document among the labels nothing is known against one, and all stay.

@@ -2,7 +2,8 @@
 
 The tokenizers served here split texts at white space before anything else, so the ids
 of a text are those of its words in a row. Each distinct word is encoded once for each
-Python worker; the store of known words is emptied when it has grown to ``MOST_WORDS``.
+Python worker, without the marks at its end. The store of known words is emptied when it
+has grown to ``MOST_WORDS``, about 100 MB.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 
 from pointflow.llm.words import text_bytes
 
-MOST_WORDS = 1_000_000
+MOST_WORDS = 500_000
 MARKS = string.punctuation.encode()
 TOGETHER = 200
 #: Texts with these are not lower-cased early: a special token, or marks that join letters.
@@ -63,6 +64,7 @@ def encode(texts: pa.Array, path: str, end_id: int) -> list[bytes]:
     known = _known.setdefault(path, {})
     if len(known) > MOST_WORDS:
         known.clear()
+    whole = {}
     if new := [w for w in distinct if w not in known]:
         # Marks after an ASCII letter or digit get ids of their own, so the many words that differ in them share their
         # letters' ids. After any other character they may belong to one run of marks with it, so the word stays whole.
@@ -70,9 +72,9 @@ def encode(texts: pa.Array, path: str, end_id: int) -> list[bytes]:
         tails = [w[len(core) :] for w, core in zip(new, cores)]
         if unknown := list({*cores, *tails}.difference(known)):
             known.update(_encode_words(unknown, path))
-        known.update((w, known[core] + known[tail]) for w, core, tail in zip(new, cores, tails) if tail)
+        whole = {w: known[core] + known[tail] for w, core, tail in zip(new, cores, tails) if tail}
     ids = np.empty(len(distinct), object)
-    ids[:] = [known[w] for w in distinct]
+    ids[:] = [whole[w] if w in whole else known[w] for w in distinct]
     words = ids[coded.indices.to_numpy()].tolist()
     end, edges = np.array([end_id], "<u4").tobytes(), np.concatenate([[0], np.cumsum(counts)]).tolist()
     return [b"".join(words[a:b]) + end for a, b in zip(edges[:-1], edges[1:])]

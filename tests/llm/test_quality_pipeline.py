@@ -73,3 +73,25 @@ def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame([(3, text), (5, text + " x"), (None, "a"), (7, None), (8, "b c d e f g")], "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [3, 7, 8, None]
+
+
+def test_equal_rows_stay_once_and_other_columns_keep_their_values(spark, small_dir):
+    """Texts made up for the test; the columns are named like those that the operators add."""
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice("abcdefghijkl") * rng.randint(1, 9) for _ in range(40)) for _ in range(30)]
+    names = ["bad", "n_units", "n_removed", "size", "source_size", "target", "copies", "_id"]
+    rows = [(i, t, "s", *[7777] * len(names)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[:5], "doc_id long, text string, source string, " + ", ".join(f"{n} int" for n in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, docs, small_dir)
+        assert result.columns == docs.columns
+        assert {tuple(r) for r in result.select(names).collect()} <= {(7777,) * len(names)}
+        if name == "n-gram Jaccard join":
+            assert sorted(r.doc_id for r in result.collect()) == list(range(30))
+
+
+def test_an_empty_corpus_gives_no_piece(spark, small_dir, tmp_path):
+    for name in ("documents", "labels"):
+        rows = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        (rows.limit(0) if name == "documents" else rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
