@@ -7,6 +7,8 @@ wins, a tie going to the tied label whose nearest member ranks first. The plan o
 job is the one of :func:`pointflow.operators.neighbors.knn_join`: a size-checked
 broadcast of the query side (or a block grid), a code-generated distance, and a
 partial/final per-query top-k around one shuffle of at most k rows per query and task.
+Jobs in which a table meets itself, or k is large, use
+:func:`pointflow.operators.block_search.nearest` instead.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pointflow.functions.hashing import hash_uniform
 from pointflow.functions.report import accuracy_line
 from pointflow.jobs.common import LABELED_DIM, MATRIX_DIM, labeled_points, matrix_points, query_points, scoring_partitions
 from pointflow.operators import neighbors as N
+from pointflow.operators.block_search import nearest
 from pointflow.operators.sampling import train_test_split as hash_split
 from pointflow.session import read_table, run_folder
 from pointflow.sources.lines import read_labeled_points, read_point_matrix
@@ -58,14 +61,12 @@ def knn_join(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
 
 def knn_self_join(spark: SparkSession, data_dir: str, k: int = K, exclude_self: bool = False) -> DataFrame:
     """For every clean labelled point, its k nearest points of the same source file,
-    itself included unless ``exclude_self``. Candidates are restricted to the point's source by an equi-join
-    (broadcast, or a per-source block grid that spreads a hot source over many tasks)."""
-    pts = labeled_points(spark, data_dir, for_scoring=True)
-    q = pts.select(F.col("point_id").alias("query_id"), "source", "features")
-    t = pts.select(F.col("point_id").alias("neighbor_id"), "label", "source", "features")
-    own = ("query_id", "neighbor_id") if exclude_self else None
-    nb = N.knn_join(q, t, k, LABELED_DIM, train_cols=["neighbor_id", "label"], order="neighbor_id", by="source", exclude_self=own)
-    return nb.select(F.col("query_id").alias("point_id"), F.col("rank").cast("int"), "neighbor_id", "distance", "label")
+    itself included unless ``exclude_self``. The search runs between blocks of nearby
+    points of one source, so a hot source is spread over many tasks."""
+    points = labeled_points(spark, data_dir).select("point_id", "source", "features", "label")
+    own = "point_id" if exclude_self else None
+    found = nearest(points, points.withColumnRenamed("point_id", "neighbor_id"), k, LABELED_DIM, ["point_id"], train_id="neighbor_id", by="source", own=own)
+    return found.select("point_id", "rank", "neighbor_id", "distance", "label")
 
 
 def knn_self_join_exclusive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,10 +134,11 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_evaluate_random_split(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:
     """Accuracy of k-NN (k = 1000) on the test part of a seeded 80/20 hash split."""
-    tagged = hash_split(_train(spark, data_dir), 0.8, 42)
+    tagged = hash_split(labeled_points(spark, data_dir).select("point_id", "label", "features"), 0.8, 42)
     train = tagged.where(F.col("split") == "train").drop("split")
     test = tagged.where(F.col("split") == "test").select(F.col("point_id").alias("query_id"), F.col("label").alias("actual"), "features")
-    preds = _predict(test, train, k)
+    votes = nearest(test, train, k, LABELED_DIM, ["query_id", "actual"], votes=True)
+    preds = N.majority_vote(votes, ["query_id", "actual"])
     counts = tagged.agg(F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test"))
     acc = N.accuracy(preds, k).select("k", "correct")
     return counts.crossJoin(acc).select(
@@ -278,7 +280,8 @@ def knn_random_split_report(spark: SparkSession, data_dir: str, k: int = 1000, s
     test = pts.where(F.col("_u") >= fraction).select(
         "file_name", F.col("line_no").alias("q_line"), F.col("label").alias("actual"), "features"
     )
-    votes = N.classify(test, train, k, LABELED_DIM, query_key=["q_line"], train_id="line_no", by="file_name")
+    votes = nearest(test, train, k, LABELED_DIM, ["file_name", "q_line"], train_id="line_no", by="file_name", votes=True)
+    votes = N.majority_vote(votes, ["file_name", "q_line"])
     scored = test.select("file_name", "q_line", "actual").join(votes.select("file_name", "q_line", "predicted"), ["file_name", "q_line"], "left")
     per_file = scored.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("predicted") == F.col("actual")).alias("correct")
