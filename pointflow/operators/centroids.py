@@ -11,6 +11,7 @@ Ties: :func:`nearest_centroid` picks the lowest cluster id among equal distances
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
@@ -24,6 +25,8 @@ Centroids = Sequence[tuple[int, Sequence[float]]]
 
 EXACT_SUM = "decimal(38,18)"
 COST_SCALE = 1_000_000
+#: Up to so many centroids, each gets code of its own; more are gone through by one expression.
+UNROLLED = 16
 
 
 def _num(x: float) -> str:
@@ -42,12 +45,13 @@ def centroid_matrix_sql(features: str, centroids: Centroids, truncate: bool = Fa
     the optimizer does not fold each element into the generated code: the code then does
     not depend on the centroid values, and iterative plans that evaluate new centroids
     every round reuse one compiled stage from Spark's code cache. Truncation of the
-    centroids is applied here, once.
+    centroids is applied here, once. Many centroids are one text constant, which the
+    optimizer reads once, so the plan does not grow with them.
     """
-    rows = []
-    for _, v in centroids:
-        vals = [float(math.trunc(x)) if truncate else float(x) for x in v]
-        rows.append("array(" + ", ".join(_num(x) for x in vals) + ")")
+    vectors = [[float(math.trunc(x)) if truncate else float(x) for x in v] for _, v in centroids]
+    if len(vectors) > UNROLLED:
+        return f"CASE WHEN {_ident(features)} IS NOT NULL THEN from_json('{json.dumps(vectors)}', 'array<array<double>>') END"
+    rows = ["array(" + ", ".join(_num(x) for x in v) + ")" for v in vectors]
     return f"CASE WHEN {_ident(features)} IS NOT NULL THEN array({', '.join(rows)}) END"
 
 
@@ -71,6 +75,27 @@ def with_centroid_matrix(points: DataFrame, name: str, centroids: Centroids, fea
     return points.withColumn(name, F.expr(centroid_matrix_sql(features, centroids, truncate)))
 
 
+def centroid_distances_sql(
+    features: str, centroids: Centroids, dim: int, truncate: bool = False, prefer: int | None = None, squared: bool = False, matrix: str | None = None
+) -> str:
+    """SQL for an array with a struct ``(distance, tie, cluster_id)`` for each centroid."""
+    source = _ident(matrix) if matrix else f"({centroid_matrix_sql(features, centroids, truncate)})"
+    if len(centroids) > UNROLLED:
+        cid = f"get(from_json('{json.dumps([int(c) for c, _ in centroids])}', 'array<int>'), j)"
+        tie = "1" if prefer is None else f"IF({cid} = {int(prefer)}, 0, 1)"
+        x = "CAST(CAST(x AS BIGINT) AS DOUBLE)" if truncate else "x"
+        # Expressions inside a lambda are interpreted, so this reads each element once.
+        d = f"aggregate(zip_with({_ident(features)}, v, (x, y) -> {x} - y), 0D, (s, d) -> s + d * d)"
+        d = d if squared else f"sqrt({d})"
+        return f"transform({source}, (v, j) -> named_struct('distance', {d}, 'tie', {tie}, 'cluster_id', {cid}))"
+    cands = []
+    for j, (cid, _vec) in enumerate(centroids):
+        d = _distance_sql(features, f"get({source}, {j})", dim, truncate, squared)
+        tie = 0 if prefer is not None and cid == prefer else 1
+        cands.append(f"named_struct('distance', {d}, 'tie', {tie}, 'cluster_id', {int(cid)})")
+    return f"array({', '.join(cands)})"
+
+
 def nearest_centroid(
     features: str,
     centroids: Centroids,
@@ -90,13 +115,7 @@ def nearest_centroid(
     """
     if not centroids:
         raise ValueError("at least one centroid is required")
-    source = _ident(matrix) if matrix else f"({centroid_matrix_sql(features, centroids, truncate)})"
-    cands = []
-    for j, (cid, _vec) in enumerate(centroids):
-        d = _distance_sql(features, f"get({source}, {j})", dim, truncate, squared)
-        tie = 0 if prefer is not None and cid == prefer else 1
-        cands.append(f"named_struct('distance', {d}, 'tie', {tie}, 'cluster_id', {int(cid)})")
-    return F.expr(f"array_min(array({', '.join(cands)}))")
+    return F.expr(f"array_min({centroid_distances_sql(features, centroids, dim, truncate, prefer, squared, matrix)})")
 
 
 def distance_to_own_centroid(

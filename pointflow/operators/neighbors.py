@@ -354,11 +354,8 @@ def approx_knn_join(
     probes = min(probes, len(pivots))
     cells_of_train = C.assign_nearest(train, pivots, dim, features=features, cluster_col="_cell", distance_col=None)
     qm = C.with_centroid_matrix(queries, "_pm", pivots, features)
-    cands = ", ".join(
-        f"named_struct('distance', {C._distance_sql(features, f'get(`_pm`, {j})', dim, False, False)}, 'cell', {cid})"
-        for j, (cid, _v) in enumerate(pivots)
-    )
-    probed = qm.withColumn("_cells", F.expr(f"slice(array_sort(array({cands})), 1, {probes})")).drop("_pm")
-    probed = probed.withColumn("_cell", F.explode(F.col("_cells.cell"))).drop("_cells")
+    distances = C.centroid_distances_sql(features, pivots, dim, matrix="_pm")
+    probed = qm.withColumn("_cells", F.expr(f"slice(array_sort({distances}), 1, {probes})")).drop("_pm")
+    probed = probed.withColumn("_cell", F.explode(F.col("_cells.cluster_id"))).drop("_cells")
     pairs = candidate_pairs(probed, cells_of_train, dim, query_key=query_key, train_cols=list(train_cols), train_key=train_id, by="_cell")
     return top_k(pairs, k, query_key=query_key, order=train_id).drop("_cell")
