@@ -19,7 +19,9 @@ from pointflow.functions.report import bracketed_row, cluster_size_line
 from pointflow.jobs.common import LABELED_DIM, MATRIX_DIM, PLANE_DIM, labeled_points, matrix_points, plane_points, seed_ids, seeds
 from pointflow.operators import centroids as C
 from pointflow.operators.sampling import seed_pair
+from pointflow.operators.silhouette import silhouette
 from pointflow.plans.bisecting import BisectingKMeans, BisectingResult
+from pointflow.plans.cluster_model import place, save_model
 from pointflow.plans.kmeans import kmeans_until_stable as lloyd
 from pointflow.plans.kmeans import kmeans_until_tolerance as tolerance_two_means
 from pointflow.session import checkpoint_root, output_path, read_table, run_folder
@@ -153,6 +155,25 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str, k_min: int = 2, k_max:
     return spark.createDataFrame(out, "k int, n_clusters int, total_cost double")
 
 
+def silhouette_by_k(spark: SparkSession, data_dir: str, k_min: int = 2, k_max: int = 6) -> DataFrame:
+    """How well separated the clusters of bisecting k-means are for K = 2..6, from a
+    single run to K = 6: ``k, n_clusters, silhouette``."""
+    result = _bisecting(k_max).fit(_points(spark, data_dir))
+    steps = len(result.history)
+    rows = [(k, *silhouette(result.membership_at(min(k - 2, steps - 1) if steps else 0), MATRIX_DIM)) for k in range(k_min, k_max + 1)]
+    return spark.createDataFrame(rows, "k int, n_clusters int, silhouette double")
+
+
+def cluster_model_apply(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Save the bisecting k-means clusters of the matrix points as a model, and place every
+    valid line of the point-matrix files by it: ``file_name, line_no, cluster_id, distance``."""
+    result = _bisecting(k).fit(_points(spark, data_dir))
+    path = run_folder(spark, "cluster_model")
+    save_model(result.membership_at(result.history[-1].step if result.history else 0), MATRIX_DIM, path)
+    lines = read_point_matrix(read_table(spark, data_dir, "matrix_lines"), with_ids=False)
+    return place(spark, path, lines, MATRIX_DIM).select("file_name", "line_no", "cluster_id", "distance")
+
+
 def bisecting_split_tree(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """The two-means calls of bisecting k-means for K = 4, in order, with sizes."""
     result = _bisecting(k).fit(_points(spark, data_dir))

@@ -26,7 +26,7 @@ from pointflow.operators.block_search import nearest
 from pointflow.operators.sampling import train_test_split as hash_split
 from pointflow.session import read_table, run_folder
 from pointflow.sources.lines import read_labeled_points, read_point_matrix
-from pointflow.sources.sinks import write_lines, write_table
+from pointflow.sources.sinks import write_lines, write_report, write_table
 
 K = 4
 PROBE_9 = [50.0, 0.0, 80.0, 0.0, 30.0, 0.0, 40.0, 40.0, 10.0]
@@ -214,7 +214,7 @@ def write_knn_report(spark: SparkSession, data_dir: str, k: int = K) -> DataFram
         .parquet(f"{folder}/predictions")
     )
     row = spark.createDataFrame([summary], "k int, n bigint, correct bigint, accuracy_pct double")
-    write_lines(row.select(accuracy_line("accuracy_pct", time.time() - start, "k", "n").alias("line")), f"{folder}/outputKnn_k{k}_n{summary.n}.txt")
+    write_report(row.select(accuracy_line("accuracy_pct", time.time() - start, "k", "n").alias("line")), f"{folder}/outputKnn_k{k}_n{summary.n}.txt")
     return write_table(row, f"{folder}/summary")
 
 
@@ -266,10 +266,28 @@ def knn_holdout_report(spark: SparkSession, data_dir: str, k: int = K, n: int =
     saved = write_table(preds, f"{folder}/predictions")
     acc = N.accuracy(saved, k).collect()[0]
     row = spark.createDataFrame([acc], "k int, n bigint, correct bigint, accuracy_pct double")
-    write_lines(row.select(accuracy_line("accuracy_pct", time.time() - start, "k", "n").alias("line")), f"{folder}/outputKnn_k{k}_n{n}.txt")
+    write_report(row.select(accuracy_line("accuracy_pct", time.time() - start, "k", "n").alias("line")), f"{folder}/outputKnn_k{k}_n{n}.txt")
     return row
 
 
+def knn_classify_test_files(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """Every valid test-file line ('.tst') classified against all valid training-file lines
+    ('.trn'), ties by file then line: ``file_name, line_no, predicted, actual``, written as a
+    table, with the accuracy in a report beside it. A label outside 32 bits makes a line invalid."""
+    start = time.time()
+    points = read_labeled_points(read_table(spark, data_dir, "labeled_lines")).where("label is not null")
+    train = points.where(F.col("file_name").endswith(".trn"))
+    test = points.where(F.col("file_name").endswith(".tst")).select("id", "file_name", "line_no", F.col("label").alias("actual"), "features")
+    votes = N.majority_vote(nearest(test, train, k, LABELED_DIM, ["id"], train_id="id", votes=True), "id")
+    folder = run_folder(spark, "knn_classify_test_files")
+    preds = test.join(votes, "id", "left").select("file_name", "line_no", "predicted", "actual")
+    saved = write_table(preds, f"{folder}/predictions")
+    n, correct = saved.agg(F.count("*"), F.count_if(F.col("predicted") == F.col("actual"))).first()
+    row = spark.createDataFrame([(k, n, 100.0 * correct / n if n else None)], "k int, n long, accuracy_pct double")
+    write_report(row.select(accuracy_line("accuracy_pct", time.time() - start, "k", "n").alias("line")), f"{folder}/outputKnn_k{k}_n{n}.txt")
+    return saved
+
+
 def knn_random_split_report(spark: SparkSession, data_dir: str, k: int = 1000, seed: int = 42, fraction: float = 0.8) -> DataFrame:
     """Per file: valid lines split 80/20 by a hash of (seed, file, line); each test line
     classified by k-NN against its file's training lines. A test line without training

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+MOST_REPORT_LINES = 100_000
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet (optionally partitioned) and return the table read back."""
     w = df.write.mode("errorifexists")
@@ -32,6 +35,23 @@ def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     lines.select(F.col(column).alias("value")).coalesce(1).write.mode("errorifexists").text(path)
 
 
+def write_report(lines: DataFrame, path: str, column: str = "line") -> None:
+    """Write a short report as one text file of just this name, on any file system that Spark knows.
+
+    The lines, at most ``MOST_REPORT_LINES``, pass through the driver. An existing file is an error.
+    """
+    rows = lines.select(column).limit(MOST_REPORT_LINES + 1).collect()
+    if len(rows) > MOST_REPORT_LINES:
+        raise ValueError(f"a report has at most {MOST_REPORT_LINES} lines")
+    spark = lines.sparkSession
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).create(target, False)
+    try:
+        out.write(bytearray("".join(f"{r[0]}\n" for r in rows).encode()))
+    finally:
+        out.close()
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text report back as ``value`` rows."""
     return spark.read.text(path)
