@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 
@@ -32,6 +33,26 @@ def test_stream_reads_part_files_and_later_ones_once(spark, growing_dir, small_d
         grow()
 
 
+def test_stream_starts_anew_after_its_file_or_centroids_change(spark, small_dir, data_root, tmp_path):
+    from pointflow.jobs.centroid_jobs import assign_nearest_centroid
+
+    def put(table, source):
+        shutil.copyfile(os.path.join(source, f"{table}.parquet"), tmp_path / f"{table}.parquet")
+        spark.catalog.refreshByPath(str(tmp_path))
+
+    put("seed_centroids", small_dir)
+    put("matrix_points", small_dir)
+    seeds = spark.read.parquet(os.path.join(small_dir, "seed_centroids.parquet")).toPandas()
+    counts = []
+    for change in (None, lambda: put("matrix_points", os.path.join(data_root, "sf0.01")), lambda: seeds[::-1].assign(cluster_id=8 - seeds.cluster_id[::-1]).to_parquet(tmp_path / "seed_centroids.parquet")):
+        if change:
+            change()
+        found = stream_jobs.assign_centroid_stream(spark, str(tmp_path)).select("point_id", "cluster_id").collect()
+        assert sorted(found) == sorted(assign_nearest_centroid(spark, str(tmp_path)).select("point_id", "cluster_id").collect())
+        counts.append(len(found))
+    assert counts[0] < counts[1] == counts[2]
+
+
 def test_resumed_clustering_follows_a_changed_table(spark, growing_dir):
     folder, grow = growing_dir
     before = clustering_jobs.bisecting_kmeans_resume(spark, folder).count()
