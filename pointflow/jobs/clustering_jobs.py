@@ -224,7 +224,7 @@ def plane_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cluster's display colour: ``point_id, cluster_id, color``."""
     cents = seeds(spark, data_dir, "plane-k3", PLANE_DIM)
     pts = plane_points(spark, data_dir).select("point_id", "features")
-    assignment = lloyd(pts, cents, PLANE_DIM, max_iters=100).assignment
+    assignment = lloyd(pts, cents, PLANE_DIM, max_iters=99).assignment
     styles = read_table(spark, data_dir, "cluster_styles")
     out = C.attach_attributes(assignment, styles, ["color"], [c for c, _ in cents])
     return out.select("point_id", F.col("cluster_id").cast("int"), "color")
