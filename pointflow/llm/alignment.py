@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ from pointflow.llm.common import saved
 #: How byte-level BPE of this family splits a text before it merges.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Ids in the known windows, above which these are forgotten before the next piece.
-MOST_KNOWN = 2_000_000
+MOST_KNOWN = 4_000_000
 _PIECE = "piece long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, groups_sha256 array<string>, pairs array<long>, pair_docs array<int>, docs array<int>, times array<int>"
 
 
@@ -51,9 +52,11 @@ class Tokenizers:
         """Ids of A and B for a space and the text; none if their bytes are not just that."""
         if not text:
             return [], []
-        a, b, whole = self.a.encode_ordinary(" " + text), self.b.encode(text), b" " + text.encode()
-        same = self.a.decode_bytes(a) == whole and b"".join(map(self.b_bytes.__getitem__, b)) == whole
-        return (a, b) if same else ([], [])
+        # A merges the bytes it is given and changes none; B may rewrite characters first.
+        b = self.b.encode(text)
+        if b"".join(map(self.b_bytes.__getitem__, b)) != b" " + text.encode():
+            return [], []
+        return self.a.encode_ordinary(" " + text), b
 
 
 class Windows:
@@ -61,15 +64,17 @@ class Windows:
 
     def __init__(self, tokenizers: Tokenizers):
         self.sizes = tokenizers.a_sizes.tolist(), tokenizers.b_sizes.tolist()
+        self.digits = [str(i) for i in range(max(map(len, self.sizes)))]
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[tuple[bytes, bytes], int] = {}
-        self.texts, self.groups, self.links, self.first, self.held = [], [], [], [0], 0
+        self.texts: list[str] = []
+        self.groups, self.links, self.first, self.held = array("q"), array("q"), array("q", [0]), 0
 
     def align(self, a: list[int], b: list[int]) -> int:
         """Cut the window where tokens of both end; all of A's and B's tokens between two cuts are linked."""
-        a_sizes, b_sizes = self.sizes
+        (a_sizes, b_sizes), digits = self.sizes, self.digits
         texts, i, j, ahead, n = [], 0, 0, 0, 0
         for m, token in enumerate(a, 1):
             ahead += a_sizes[token]  # bytes that A has and B does not have yet
@@ -77,9 +82,13 @@ class Windows:
                 ahead -= b_sizes[b[n]]
                 n += 1
             if ahead == 0:
-                left, right = a[i:m], b[j:n]
-                self.links += [x << 32 | y for x in left for y in right]
-                texts.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
+                if m - i == 1 == n - j:
+                    self.links.append(token << 32 | b[j])
+                    texts.append(digits[token] + "|" + digits[b[j]])
+                else:
+                    left, right = a[i:m], b[j:n]
+                    self.links.extend([x << 32 | y for x in left for y in right])
+                    texts.append(",".join([digits[x] for x in left]) + "|" + ",".join([digits[y] for y in right]))
                 i, j = m, n
         self.texts.append(";".join(texts))
         self.groups.append(len(texts))
@@ -106,9 +115,10 @@ def windows_of(tokenizers: Tokenizers, known: Windows, texts: list[str | None])
     # Equal windows of the piece are found by their hashes, so each distinct one is looked up once.
     _, pick, place = np.unique(_run_hashes(a, a_cut) ^ words.mix(_run_hashes(b, b_cut)), return_index=True, return_inverse=True)
     distinct, number = [], known.number
+    a_ids, b_ids = a.tobytes(), b.tobytes()
     begins = [np.concatenate([[0], cut])[pick].tolist() for cut in (a_cut, b_cut)]
     for i, k, j, m in zip(begins[0], a_cut[pick].tolist(), begins[1], b_cut[pick].tolist()):
-        key = a[i:k].tobytes(), b[j:m].tobytes()
+        key = a_ids[4 * i : 4 * k], b_ids[4 * j : 4 * m]
         found = number.get(key)
         if found is None:
             found = number[key] = known.align(a[i:k].tolist(), b[j:m].tolist())
@@ -135,7 +145,7 @@ def document_pairs(known: Windows, first: np.ndarray, window: np.ndarray) -> tup
     begin, size = begins[held], begins[held + 1] - begins[held]
     # The links of the windows that occur here, and then those of every document's windows.
     own = np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)
-    pairs, index = np.unique(np.array(known.links, np.int64)[own], return_inverse=True)
+    pairs, index = np.unique(np.frombuffer(known.links or array("q", [0]), np.int64)[own], return_inverse=True)
     seen, count = np.unique(doc * len(held) + at, return_counts=True)
     doc, at = seen // max(len(held), 1), seen % max(len(held), 1)
     link = np.arange(size[at].sum()) + np.repeat((np.cumsum(size) - size)[at] - (np.cumsum(size[at]) - size[at]), size[at])
