@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from pointflow.functions.hashing import hash_uniform
 from pointflow.functions.report import accuracy_line
+from pointflow.functions.vectors import is_clean_vector
 from pointflow.jobs.common import LABELED_DIM, MATRIX_DIM, labeled_points, matrix_points, query_points, scoring_partitions
 from pointflow.operators import neighbors as N
 from pointflow.operators.block_search import nearest
 from pointflow.operators.sampling import train_test_split as hash_split
 from pointflow.session import read_table, run_folder
+from pointflow.sources import tables
 from pointflow.sources.lines import read_labeled_points, read_point_matrix
 from pointflow.sources.sinks import write_lines, write_report, write_table
 
@@ -84,6 +86,20 @@ def knn_label_audit(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame
     return found.select("point_id", "source", "label", "predicted", "votes", "neighbors")
 
 
+def knn_outliers(spark: SparkSession, data_dir: str, k: int = K, n: int = 100) -> DataFrame:
+    """The n points farthest from their k-th nearest other point, whatever the source: ``rank, point_id, source, label, score``."""
+    # Points without a label count as well, so only ids and vectors are checked.
+    points = tables.one_per_id(read_table(spark, data_dir, "labeled_points").where(is_clean_vector("features", LABELED_DIM)), "point_id")
+    points = points.select("point_id", "source", "label", "features", F.col("label").alias("own_label"))
+    found = nearest(
+        points, points.withColumnRenamed("point_id", "neighbor_id"), k, LABELED_DIM,
+        query_cols=["point_id", "source", "own_label"], train_id="neighbor_id", own="point_id",
+    )
+    top = found.where(F.col("rank") == k).orderBy(F.desc("distance"), "point_id").limit(n)
+    place = F.row_number().over(Window.orderBy(F.desc("distance"), "point_id"))  # over n rows
+    return top.select(place.alias("rank"), "point_id", "source", F.col("own_label").alias("label"), F.col("distance").alias("score"))
+
+
 def approx_knn_join(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     """Approximate k nearest training points of every query by probing the 8 nearest of
     32 coarse cells; distances of the returned points are exact."""

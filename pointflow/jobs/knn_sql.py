@@ -129,7 +129,7 @@ VALID_LABELED_LINES = r"""tok AS (SELECT file_name, line_no, regexp_extract_all(
 valid AS (
   SELECT file_name, line_no, [t[1]::DOUBLE, t[2]::DOUBLE, t[3]::DOUBLE, t[4]::DOUBLE, t[5]::DOUBLE, t[6]::DOUBLE,
          t[7]::DOUBLE, t[8]::DOUBLE, t[9]::DOUBLE] AS features, TRY_CAST(t[10] AS INT) AS label
-  FROM tok WHERE len(t) = 10 AND list_bool_and(list_transform(t, lambda x: regexp_full_match(x, '[+-]?[0-9]+')))
+  FROM tok WHERE len(t) = 10 AND list_bool_and(list_transform(t, lambda x: regexp_full_match(x, '[+-]?[0-9]+'))) AND TRY_CAST(t[10] AS INT) IS NOT NULL
 )"""
 
 _REPORT_D = dist_sql("q.features", "t.features", 9)

@@ -8,16 +8,19 @@ rerun never overwrites an earlier result and yields the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointflow.functions.vectors import without_negative_zero
 from pointflow.jobs.common import LABELED_DIM, MATRIX_DIM, labeled_points, matrix_points, seeds
 from pointflow.operators import centroids as C
-from pointflow.session import output_path, read_table, run_folder
+from pointflow.operators.scaling import apply_scale, fit_scale
+from pointflow.session import read_table, run_folder
 from pointflow.sources import lines as L
 from pointflow.sources import tables
-from pointflow.sources.sinks import MembershipTable, write_table
+from pointflow.sources.sinks import write_table
 
 
 def _load_clean(spark: SparkSession, tagged: DataFrame, columns: list[str], name: str) -> DataFrame:
@@ -53,39 +56,58 @@ def current_membership(saved: DataFrame, run_id: str) -> DataFrame:
     )
 
 
-def assign_points_upsert(spark: SparkSession, data_dir: str, run_id: str = "bkm-k4", table_dir: str | None = None) -> DataFrame:
-    """Bring the four-cluster membership up to date and merge it into the membership
-    table: clean points keep their latest saved cluster ('saved'), other clean points
-    get the nearest matrix-k4 centroid ('new'); ids that are not clean points leave.
+def merge_membership(saved: DataFrame, points: DataFrame, centroids: Sequence[tuple[int, Sequence[float]]], dim: int) -> DataFrame:
+    """The saved membership (``point_id, cluster_id``) brought up to date with ``points``: ``point_id, cluster_id, origin``.
 
-    Both inputs are hash-partitioned on ``point_id`` by their own de-duplication and
-    grouping, so the join reuses those partitionings without another shuffle.
+    One full outer join on ``point_id``: saved points keep their cluster ('saved'), points without
+    one get the nearest centroid ('new'), and saved ids that are no longer among the points go.
     """
-    cents = seeds(spark, data_dir, "matrix-k4", MATRIX_DIM)
-    pts = matrix_points(spark, data_dir).select("point_id", "features")
-    latest = current_membership(read_table(spark, data_dir, "saved_assignments"), run_id).withColumnRenamed("cluster_id", "_saved")
-    nearest = C.nearest_centroid("features", cents, MATRIX_DIM).getField("cluster_id")
-    merged = pts.join(latest, "point_id", "left").select(
+    nearest = C.nearest_centroid("features", centroids, dim).getField("cluster_id")
+    both = points.select("point_id", "features").join(saved.withColumnRenamed("cluster_id", "_saved"), "point_id", "full_outer")
+    return both.where(F.col("features").isNotNull()).select(
         "point_id",
         F.coalesce(F.col("_saved"), nearest).cast("int").alias("cluster_id"),
         F.when(F.col("_saved").isNotNull(), F.lit("saved")).otherwise(F.lit("new")).alias("origin"),
     )
-    table = MembershipTable(spark, table_dir or output_path(spark, "membership", run_id))
-    snapshot, _counts = table.merge(merged, ["cluster_id", "origin"])
-    return snapshot
+
+
+def assign_points_upsert(spark: SparkSession, data_dir: str, run_id: str = "bkm-k4") -> DataFrame:
+    """Bring the four-cluster membership up to date and write it as a new table.
+
+    Both inputs are hash-partitioned on ``point_id`` by their own de-duplication and
+    grouping, so the join reuses those partitionings without another shuffle.
+    """
+    saved = current_membership(read_table(spark, data_dir, "saved_assignments"), run_id)
+    merged = merge_membership(saved, matrix_points(spark, data_dir), seeds(spark, data_dir, "matrix-k4", MATRIX_DIM), MATRIX_DIM)
+    return write_table(merged, run_folder(spark, "membership", run_id))
 
 
 def duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors shared by at least two clean labelled points: first id, count, distinct
-    labels and all ids ascending. -0.0 and 0.0 compare equal."""
-    pts = labeled_points(spark, data_dir).withColumn("_v", without_negative_zero("features"))
-    groups = pts.groupBy("_v").agg(
+    labels and all ids ascending. -0.0 and 0.0 compare equal. Vectors are counted first,
+    so ids are listed for shared ones only."""
+    pts = labeled_points(spark, data_dir).select("point_id", "label", without_negative_zero("features").alias("_v"))
+    shared = pts.groupBy("_v").agg(F.count(F.lit(1)).alias("n_points")).where("n_points >= 2")
+    groups = pts.join(shared, "_v").groupBy("_v", "n_points").agg(
         F.min("point_id").alias("first_id"),
-        F.count(F.lit(1)).alias("n_points"),
         F.size(F.collect_set("label")).cast("long").alias("n_labels"),
-        F.sort_array(F.collect_list("point_id")).alias("point_ids"),
+        F.sort_array(F.collect_list("point_id")).cast("array<bigint>").alias("point_ids"),
     )
-    return groups.where(F.col("n_points") >= 2).select("first_id", "n_points", "n_labels", F.col("point_ids").cast("array<bigint>"))
+    return groups.select("first_id", "n_points", "n_labels", "point_ids")
+
+
+def standardize_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean matrix points with every dimension on one scale; the scale is saved as a table."""
+    points = matrix_points(spark, data_dir)
+    scale = write_table(fit_scale(points, MATRIX_DIM), run_folder(spark, "scale"))
+    return apply_scale(points, scale, MATRIX_DIM).select("point_id", "batch", "scaled")
+
+
+def unseen_test_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-file lines whose point is in no training file; the others are written to a table of their own."""
+    unseen, seen = L.split_seen(_labeled_lines(spark, data_dir))
+    write_table(seen, run_folder(spark, "seen_test_lines"))
+    return unseen
 
 
 def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

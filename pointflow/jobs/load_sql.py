@@ -78,3 +78,8 @@ SELECT file_name, line_no,
        ELSE 'valid' END AS status,
   len(f)::INT AS n_fields
 FROM fld"""
+
+UNSEEN_TEST_LINES_SQL = f"""WITH {VALID_LABELED_LINES},
+numbers AS (SELECT *, list_transform(features, lambda x: x + 0.0) AS v FROM valid)
+SELECT file_name, line_no, features, label FROM numbers
+WHERE ends_with(file_name, '.tst') AND v NOT IN (SELECT v FROM numbers WHERE ends_with(file_name, '.trn'))"""

@@ -10,7 +10,7 @@ therefore spread over many chunks and tasks.
 Validity rules:
 
 * labelled lines: strip space/tab/CR at both ends, split on runs of them; valid with
-  exactly 10 integer tokens (9 features, then the label);
+  exactly 10 integer tokens (9 features, then a label of at most 32 bits);
 * matrix lines: remove one trailing CR, split on single tabs keeping empty fields; valid
   with exactly 13 integer fields.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointflow.functions.text import all_integer_tokens, is_blank, strip_one_cr, tab_fields, tokens
+from pointflow.functions.vectors import without_negative_zero
 
 CHUNK_LINES = 1_000_000
 BROADCAST_GROUPS = 200_000
@@ -28,15 +29,18 @@ LABELED_WIDTH = 10
 MATRIX_WIDTH = 13
 
 
-def read_text_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_text_files(spark: SparkSession, path: str | list[str], named_by: str | None = None) -> DataFrame:
     """Text files as ``file_name, line_no, line``, the input of the other readers here.
 
-    ``file_name`` is the full path; ``line_no`` counts from 1 in each file. Lines end with
-    ``\\n``; a ``\\r`` before it stays. Spark cuts large files into blocks: lines are numbered in
-    each block, after the lines of the blocks before it, so no task sees a whole large file.
+    ``line_no`` counts from 1 in each file. Lines end with LF, CR or CR LF; a byte order
+    mark at a file's beginning is no text. ``file_name`` is the full path, or with ``named_by``
+    the value in the name of the file's folder, ``<named_by>=<value>``, which holds that file alone.
+    Spark cuts large files into blocks: lines are numbered in each block, after the lines
+    of the blocks before it, so no task sees a whole large file.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_name"),
+    schema = "value string" if named_by is None else f"value string, `{named_by}` string"
+    lines = spark.read.schema(schema).text(path).select(
+        F.col("_metadata.file_path" if named_by is None else named_by).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_order"),
         F.col("value").alias("line"),
@@ -106,7 +110,8 @@ def matrix_line_status(lines: DataFrame) -> DataFrame:
 
 def _labeled_valid(lines: DataFrame) -> DataFrame:
     t = lines.withColumn("tokens", tokens("line"))
-    return t.where((F.size("tokens") == LABELED_WIDTH) & all_integer_tokens("tokens", LABELED_WIDTH))
+    label = F.get(F.col("tokens"), LABELED_WIDTH - 1).try_cast("int")
+    return t.where((F.size("tokens") == LABELED_WIDTH) & all_integer_tokens("tokens", LABELED_WIDTH) & label.isNotNull())
 
 
 def _matrix_valid(lines: DataFrame) -> DataFrame:
@@ -142,6 +147,30 @@ def read_point_matrix(lines: DataFrame, with_ids: bool = True) -> DataFrame:
     return valid.select(*cols)
 
 
+def load_points(labeled: DataFrame, matrix: DataFrame) -> DataFrame:
+    """The valid lines of both kinds of point file in one table: ``kind, file_name, line_no, id, features, label``.
+
+    ``kind`` is ``labeled`` or ``matrix``; ids count all lines of a kind, in file order. Matrix points have no label.
+    """
+    columns = ["kind", "file_name", "line_no", "id", "features", "label"]
+    with_label = read_labeled_points(labeled).withColumn("kind", F.lit("labeled"))
+    without_label = read_point_matrix(matrix).withColumn("kind", F.lit("matrix")).withColumn("label", F.lit(None).cast("int"))
+    return with_label.select(columns).unionByName(without_label.select(columns))
+
+
+def split_seen(lines: DataFrame, train_suffix: str = ".trn", test_suffix: str = ".tst") -> tuple[DataFrame, DataFrame]:
+    """The valid labelled lines of test files as ``unseen, seen``: seen ones have the features of a training line.
+
+    Features are compared as numbers and labels are not compared. Other files are left out.
+    Both tables have ``file_name, line_no, features, label``. Equal training vectors are
+    reduced to one before they meet the test lines.
+    """
+    points = read_labeled_points(lines, with_ids=False).withColumn("_vector", without_negative_zero("features"))
+    known = points.where(F.col("file_name").endswith(train_suffix)).select("_vector").distinct()
+    tests = points.where(F.col("file_name").endswith(test_suffix))
+    return tests.join(known, "_vector", "left_anti").drop("_vector"), tests.join(known, "_vector", "left_semi").drop("_vector")
+
+
 def filter_by_width(lines: DataFrame, width: int = MATRIX_WIDTH) -> DataFrame:
     """Rows whose tab-separated field count (one trailing CR removed) equals ``width``."""
     return lines.where(F.size(tab_fields("line")) == width).select("file_name", "line_no", "line")

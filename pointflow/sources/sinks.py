@@ -1,20 +1,15 @@
-"""Sinks: Parquet tables, text reports and a versioned membership table.
+"""Sinks: Parquet tables and text reports.
 
 Every write goes to a path that does not exist yet (``errorifexists``); nothing is
-overwritten or deleted. The membership table keeps immutable snapshots plus an
-append-only log naming the current one, so a reader never sees a half-written table and
-a failed merge leaves the previous version current.
+overwritten or deleted.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 MOST_REPORT_LINES = 100_000
@@ -55,66 +50,3 @@ def write_report(lines: DataFrame, path: str, column: str = "line") -> None:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text report back as ``value`` rows."""
     return spark.read.text(path)
-
-
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType(), False),
-        T.StructField("path", T.StringType(), False),
-        T.StructField("inserted", T.LongType(), False),
-        T.StructField("updated", T.LongType(), False),
-        T.StructField("deleted", T.LongType(), False),
-    ]
-)
-
-
-class MembershipTable:
-    """A keyed table stored as immutable snapshots under ``root`` with a version log."""
-
-    def __init__(self, spark: SparkSession, root: str, key: str = "point_id"):
-        self.spark, self.root, self.key = spark, root.rstrip("/"), key
-
-    def _log(self) -> list:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log").collect()
-        except AnalysisException:
-            return []
-
-    def current(self) -> DataFrame | None:
-        """The latest committed snapshot, or None for a new table."""
-        log = self._log()
-        if not log:
-            return None
-        return self.spark.read.parquet(max(log, key=lambda r: r.version).path)
-
-    def merge(self, incoming: DataFrame, compare: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
-        """Make the table equal ``incoming`` (one row per key): update rows whose
-        ``compare`` columns changed, insert new keys and delete keys that are gone.
-
-        The diff is one full outer join on the key; the new snapshot is written to a
-        fresh folder and then committed by appending to the log.
-        """
-        log = self._log()
-        version = (max(r.version for r in log) + 1) if log else 1
-        old = self.current()
-        k = self.key
-        if old is None:
-            counts = {"inserted": incoming.count(), "updated": 0, "deleted": 0}
-        else:
-            o = old.select(k, *[F.col(c).alias(f"_old_{c}") for c in compare])
-            n = incoming.select(k, *[F.col(c).alias(f"_new_{c}") for c in compare], F.lit(True).alias("_present"))
-            j = o.join(n, k, "full_outer").withColumn("_was", F.col(f"_old_{compare[0]}").isNotNull() | F.lit(False))
-            changed = F.lit(False)
-            for c in compare:
-                changed = changed | ~F.col(f"_old_{c}").eqNullSafe(F.col(f"_new_{c}"))
-            row = j.agg(
-                F.count_if(F.col("_present") & F.col(f"_old_{compare[0]}").isNull()).alias("inserted"),
-                F.count_if(F.col("_present") & F.col(f"_old_{compare[0]}").isNotNull() & changed).alias("updated"),
-                F.count_if(F.col("_present").isNull()).alias("deleted"),
-            ).collect()[0]
-            counts = {"inserted": int(row.inserted), "updated": int(row.updated), "deleted": int(row.deleted)}
-        path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
-        incoming.write.mode("errorifexists").parquet(path)
-        entry = [(version, path, counts["inserted"], counts["updated"], counts["deleted"])]
-        self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_log")
-        return self.spark.read.parquet(path), counts

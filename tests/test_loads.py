@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
-
 from pyspark.sql import functions as F
 
+from pointflow.jobs import load_jobs
 from pointflow.sources import tables
-from pointflow.sources.sinks import MembershipTable
 
 
 def test_reasons_in_order(spark):
@@ -29,24 +26,19 @@ def test_reasons_in_order(spark):
     assert [r.point_id for r in clean] == [1]
 
 
-def test_merge_counts_and_idempotence(spark):
-    root = os.path.join(tempfile.mkdtemp(prefix="pointflow-merge-"), "membership")
-    table = MembershipTable(spark, root)
-    first = spark.createDataFrame([(1, 1, "saved"), (2, 2, "new")], "point_id bigint, cluster_id int, origin string")
-    _, c1 = table.merge(first, ["cluster_id", "origin"])
-    assert c1 == {"inserted": 2, "updated": 0, "deleted": 0}
-    second = spark.createDataFrame([(1, 3, "saved"), (3, 1, "new")], "point_id bigint, cluster_id int, origin string")
-    snap, c2 = table.merge(second, ["cluster_id", "origin"])
-    assert c2 == {"inserted": 1, "updated": 1, "deleted": 1}
-    _, c3 = table.merge(snap, ["cluster_id", "origin"])
-    assert c3 == {"inserted": 0, "updated": 0, "deleted": 0}
-    assert sorted(tuple(r) for r in table.current().collect()) == [(1, 3, "saved"), (3, 1, "new")]
+def test_merge_keeps_adds_and_removes_members(spark):
+    # made-up membership: 1 is saved, 2 and 4 are new points, 3 is no point any more
+    saved = spark.createDataFrame([(1, 2), (3, 1)], "point_id bigint, cluster_id int")
+    points = spark.createDataFrame([(1, [0.0, 0.0]), (2, [9.0, 9.0]), (4, [5.0, 5.0])], "point_id bigint, features array<double>")
+    centroids = [(1, (0.0, 0.0)), (2, (10.0, 10.0))]
+    merged = load_jobs.merge_membership(saved, points, centroids, 2)
+    assert sorted(map(tuple, merged.collect())) == [(1, 2, "saved"), (2, 2, "new"), (4, 1, "new")]
+    again = load_jobs.merge_membership(merged.select("point_id", "cluster_id"), points, centroids, 2)
+    assert sorted(map(tuple, again.collect())) == [(1, 2, "saved"), (2, 2, "saved"), (4, 1, "saved")]
 
 
 def test_upsert_applied_to_its_own_output_changes_nothing(spark, small_dir):
-    from pointflow.jobs import load_jobs
-
-    out = load_jobs.assign_points_upsert(spark, small_dir, table_dir=os.path.join(tempfile.mkdtemp(prefix="pointflow-up-"), "m"))
+    out = load_jobs.assign_points_upsert(spark, small_dir)
     rows = {r.point_id: r.cluster_id for r in out.collect()}
     assert out.select("point_id").distinct().count() == out.count()
     # feed the result back as the saved membership: every point keeps its cluster

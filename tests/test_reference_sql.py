@@ -76,6 +76,7 @@ CASES = {
     "filter_by_width": (lj.filter_by_width, ls.FILTER_BY_WIDTH_SQL),
     "cast_features": (lj.cast_features, ls.CAST_FEATURES_SQL),
     "row_count": (lj.row_count, ls.ROW_COUNT_SQL),
+    "unseen_test_lines": (lj.unseen_test_lines, ls.UNSEEN_TEST_LINES_SQL),
     "validate_labeled_lines": (lj.validate_labeled_lines, ls.VALIDATE_LABELED_LINES_SQL),
     "validate_matrix_lines": (lj.validate_matrix_lines, ls.VALIDATE_MATRIX_LINES_SQL),
 }
