@@ -9,7 +9,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pointflow.operators import block_search
 from pointflow.operators.block_search import Best, nearest
+from pointflow.sources import sinks
 
 
 def made_up(n: int, seed: int, spread: float = 1.0):
@@ -75,3 +77,29 @@ def test_blocks_in_any_order_give_the_same_best():
             best.compare(ids[part], labels[part], points[part])
         results.append((best.ids.tolist(), best.distances.tolist()))
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("k, own", [(4, True), (30, False)])
+def test_searches_visit_few_of_many_cells(spark, monkeypatch, k, own):
+    written = {}
+
+    def write_table(rows, path):
+        written[path.split("/")[-2]] = table = sinks.write_table(rows, path)
+        return table
+
+    monkeypatch.setattr(block_search, "CELL", 256)
+    monkeypatch.setattr(block_search, "SAMPLED", 32)
+    monkeypatch.setattr(block_search, "TOGETHER", 100)
+    monkeypatch.setattr(block_search, "write_table", write_table)
+    rnd = random.Random(k)
+    rows = [(i, "a", [float(rnd.randint(0, 1000)), float(rnd.randint(0, 1000))], i % 5) for i in range(8000)]
+    rows += [(9000 + i, "a", [500.0, 500.0], i % 3) for i in range(900)]  # many points share one vector
+    rows += [(9900, "a", [1e6, -1e6], 1)]
+    points = spark.createDataFrame(rows, SCHEMA)
+    found = nearest(points.withColumnRenamed("point_id", "query_id"), points, k, 2, ["query_id"], by="source", own="query_id" if own else None)
+    found = found.where("query_id % 90 = 0").collect()
+    expected = plain([r for r in rows if r[0] % 90 == 0], rows, k, own)
+    assert sorted((r.query_id, r.rank, r.point_id, r.label, r.distance) for r in found) == sorted((q, n, t, label, d) for q, near in expected.items() for t, label, d, n in near)
+    cells = written["cells"].select("cell").distinct().count()
+    visits = written["found"].selectExpr("avg(size(cells)) as visits").first().visits
+    assert cells > 15 and visits < 3
