@@ -3,12 +3,11 @@
 Training points are the clean labelled points and queries the clean query points
 (:mod:`pointflow.jobs.common`), both 9-dimensional. Neighbours are ordered by Euclidean
 distance, then by the training id; the first k vote and the label with most neighbours
-wins, a tie going to the tied label whose nearest member ranks first. The plan of every
-job is the one of :func:`pointflow.operators.neighbors.knn_join`: a size-checked
-broadcast of the query side (or a block grid), a code-generated distance, and a
-partial/final per-query top-k around one shuffle of at most k rows per query and task.
-Jobs in which a table meets itself, or k is large, use
-:func:`pointflow.operators.block_search.nearest` instead.
+wins, a tie going to the tied label whose nearest member ranks first. Jobs whose queries
+grow with the data use :func:`pointflow.operators.block_search.nearest`, which compares a
+query with the points around it. Those that ask a fixed number of queries compare them with
+all points by :func:`pointflow.operators.neighbors.knn_join`: a size-checked broadcast of
+the query side, a code-generated distance, and a partial/final per-query top-k.
 """
 
 from __future__ import annotations
@@ -45,8 +44,8 @@ def _train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _predict(queries: DataFrame, train: DataFrame, k: int) -> DataFrame:
     """``query_id, predicted, actual`` for queries ``(query_id, actual, features)``."""
-    votes = N.classify(queries, train, k, LABELED_DIM, query_key=["query_id", "actual"], train_id="point_id")
-    return votes.select("query_id", "predicted", "actual")
+    votes = nearest(queries, train, k, LABELED_DIM, ["query_id", "actual"], votes=True)
+    return N.majority_vote(votes, ["query_id", "actual"]).select("query_id", "predicted", "actual")
 
 
 def pairwise_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +138,8 @@ def knn_evaluate_resubstitution(spark: SparkSession, data_dir: str, k: int = K,
     points, themselves included."""
     train = _train(spark, data_dir)
     queries = train.orderBy("point_id").limit(n).select(F.col("point_id").alias("query_id"), F.col("label").alias("actual"), "features")
-    preds = _predict(queries, train, k)
-    return N.accuracy(preds, k)
+    votes = N.classify(queries, train, k, LABELED_DIM, query_key=["query_id", "actual"])
+    return N.accuracy(votes, k)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,3 +46,12 @@ def test_exclude_self(spark, tables):
 def test_holdout_of_the_first_queries(spark, small_dir):
     row = knn_jobs.knn_evaluate_holdout(spark, small_dir, n=5).first()
     assert (row.k, row.n) == (4, 5) and row.accuracy_pct == 20.0 * row.correct
+
+
+@pytest.mark.parametrize("job", ["knn_confusion_matrix"])
+def test_queries_that_grow_are_not_compared_with_all_points(spark, small_dir, monkeypatch, job):
+    def all_pairs(*args, **kwargs):
+        raise AssertionError("compared with all points")
+
+    monkeypatch.setattr(N, "candidate_pairs", all_pairs)
+    assert getattr(knn_jobs, job)(spark, small_dir).count()
