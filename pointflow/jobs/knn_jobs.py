@@ -181,9 +181,7 @@ def knn_classify_probe(spark: SparkSession, data_dir: str, k: int = 100, label_i
 def knn_accuracy_by_k(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (4, 5, 7, 8)) -> DataFrame:
     """Holdout accuracy for each k in ``ks`` from one neighbour search with the largest
     k: the top-k of a smaller k is a prefix of the ranked list."""
-    nb = N.knn_join(
-        _queries(spark, data_dir, labelled_only=True), _train(spark, data_dir), max(ks), LABELED_DIM, query_key=["query_id", "actual"]
-    )
+    nb = nearest(_queries(spark, data_dir, labelled_only=True), _train(spark, data_dir), max(ks), LABELED_DIM, ["query_id", "actual"])
     per_k = nb.withColumn("k", F.explode(F.array(*[F.lit(int(k)) for k in ks]))).where(F.col("rank") <= F.col("k"))
     votes = N.neighbor_votes(per_k, ["k", "query_id", "actual"])
     preds = N.majority_vote(votes, ["k", "query_id", "actual"])
