@@ -56,8 +56,8 @@ def pairwise_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_join(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     """The k nearest training points of every query, ranked 1..k."""
-    nb = N.knn_join(_queries(spark, data_dir), _train(spark, data_dir), k, LABELED_DIM)
-    return nb.select("query_id", F.col("rank").cast("int"), F.col("point_id").alias("neighbor_id"), "distance", "label")
+    nb = nearest(_queries(spark, data_dir), _train(spark, data_dir), k, LABELED_DIM, ["query_id"])
+    return nb.select("query_id", "rank", F.col("point_id").alias("neighbor_id"), "distance", "label")
 
 
 def knn_self_join(spark: SparkSession, data_dir: str, k: int = K, exclude_self: bool = False) -> DataFrame:
