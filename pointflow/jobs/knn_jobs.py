@@ -108,8 +108,7 @@ def approx_knn_join(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame
 
 def neighbor_votes(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     """Per query and label among its k nearest: votes and the best rank."""
-    nb = N.knn_join(_queries(spark, data_dir), _train(spark, data_dir), k, LABELED_DIM)
-    return N.neighbor_votes(nb).select("query_id", "label", F.col("votes").cast("long"), "first_rank")
+    return nearest(_queries(spark, data_dir), _train(spark, data_dir), k, LABELED_DIM, ["query_id"], votes=True)
 
 
 def top_k_nearest(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
