@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pointflow.functions.vectors import is_clean_vector
+from pointflow.operators.block_search import nearest
 from pointflow.operators.centroids import nearest_centroid
-from pointflow.operators.neighbors import classify
+from pointflow.operators.neighbors import majority_vote
 from pointflow.session import read_table, table_path
 
 COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType(), False), T.StructField("path", T.StringType(), False)])
@@ -136,7 +137,8 @@ def knn_classify_stream(
         try:
             if batch.isEmpty():
                 return
-            votes = classify(batch, train, k, dim, query_key=["query_id", "actual", "event_time"], train_id="point_id")
+            key = ["query_id", "actual", "event_time"]
+            votes = majority_vote(nearest(batch, train, k, dim, key, votes=True), key)
             sink.write(batch_id, votes.select("query_id", "predicted", "actual", "event_time"))
         finally:
             batch.unpersist()
