@@ -249,10 +249,9 @@ def knn_resubstitution_report(spark: SparkSession, data_dir: str, k: int = K, n:
     queries = pts.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= n).select(
         "file_name", F.col("line_no").alias("query_line"), F.col("label").alias("actual"), "features"
     )
-    votes = N.classify(
-        queries, pts, k, LABELED_DIM, query_key=["query_line", "actual"], train_id="line_no", by="file_name"
-    )
-    acc = N.accuracy(votes.withColumnRenamed("query_line", "_ql"), k, group=["file_name"])
+    key = ["file_name", "query_line", "actual"]
+    votes = nearest(queries, pts, k, LABELED_DIM, key, train_id="line_no", by="file_name", votes=True)
+    acc = N.accuracy(N.majority_vote(votes, key), k, group=["file_name"])
     folder = run_folder(spark, "knn_resubstitution_report")
     saved = write_table(acc.select("file_name", "k", "n", "correct", "accuracy_pct"), f"{folder}/accuracy")
     lines = saved.orderBy("file_name").select(accuracy_line("accuracy_pct", time.time() - start, "k", "n").alias("line"))
