@@ -1,9 +1,9 @@
 """Iterative k-means plans driven by a short loop on the Spark driver.
 
-Each round is **one** Spark job over the persisted points: every row is assigned to its
-nearest centroid by an inlined expression, and a ``groupBy(cluster_id)`` with map-side
-partial aggregation returns K rows (count and per-dimension sums). Only those K rows
-reach the driver, so driver memory is O(K x dim) however large the data is. The final
+Each round is **one** Spark job without a shuffle over the persisted points, kept as blocks
+of plain numbers (:mod:`pointflow.operators.point_blocks`): a task assigns its points to
+their nearest centroids and returns a count and a sum for each dimension and cluster. Only
+these reach the driver, so it holds O(tasks x K x dim) numbers however large the data is. The final
 assignment is checkpointed into the session's checkpoint folder, which cuts the lineage
 before the points are released.
 """
@@ -18,15 +18,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointflow.operators.centroids import (
-    Centroids,
-    assign_nearest,
-    collect_means,
-    mean_columns,
-    nearest_centroid,
-    updated_centroids,
-    with_centroid_matrix,
-)
+from pointflow.operators.centroids import Centroids, assign_nearest, updated_centroids
+from pointflow.operators.point_blocks import block_means, point_blocks
 from pointflow.session import checkpoint_root
 
 
@@ -54,24 +47,6 @@ class KMeansResult:
     trace: list[tuple[Centroids, int | None]] = field(default_factory=list)
 
 
-def _round_stats(points: DataFrame, previous: Centroids, current: Centroids, dim: int, features: str, truncate: bool):
-    """One scan: means of the assignment under ``current`` and how many rows changed
-    cluster relative to the assignment under ``previous``."""
-    pts = with_centroid_matrix(points, "_cm_before", previous, features, truncate)
-    pts = with_centroid_matrix(pts, "_cm_after", current, features, truncate)
-    before = nearest_centroid(features, previous, dim, truncate=truncate, matrix="_cm_before").getField("cluster_id")
-    after = nearest_centroid(features, current, dim, truncate=truncate, matrix="_cm_after").getField("cluster_id")
-    rows = (
-        pts.select(before.alias("_before"), after.alias("_after"), features)
-        .groupBy("_after")
-        .agg(*mean_columns(features, dim), F.count_if(F.col("_before") != F.col("_after")).alias("_changed"))
-        .collect()
-    )
-    means = {int(r._after): (int(r.n), tuple(r[f"_s{i}"] / r.n for i in range(dim))) for r in rows}
-    changed = sum(int(r._changed) for r in rows)
-    return means, changed
-
-
 def _materialize(points: DataFrame, centroids: Centroids, dim: int, id_cols: Sequence[str], features: str, truncate: bool) -> DataFrame:
     checkpoint_root(points.sparkSession)
     out = assign_nearest(points, centroids, dim, features=features, truncate=truncate, distance_col=None)
@@ -90,20 +65,22 @@ def kmeans_until_stable(
     """Lloyd's k-means: assign, update means (empty clusters keep their centroid), and
     repeat until an assignment equals the previous one or ``max_iters`` updates ran."""
     pts = points.select(*id_cols, features).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = point_blocks(pts, dim, features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         current = [(int(c), tuple(float(x) for x in v)) for c, v in init]
-        means = collect_means(assign_nearest(pts, current, dim, features=features, truncate=truncate), dim, features)
+        means, _ = block_means(blocks, current, dim, truncate)
         updates, trace = 0, [(current, None)]
         while updates < max_iters:
             nxt = updated_centroids(current, means)
             updates += 1
-            means, changed = _round_stats(pts, current, nxt, dim, features, truncate)
+            means, changed = block_means(blocks, nxt, dim, truncate, previous=current)
             current = nxt
             trace.append((current, changed))
             if changed == 0:
                 break
         result = _materialize(pts, current, dim, id_cols, features, truncate)
     finally:
+        blocks.unpersist()
         pts.unpersist()
     return KMeansResult(result, current, updates, trace=trace)
 
@@ -127,21 +104,24 @@ def two_means(
     Returns the last centroids (the caller makes the final assignment) and the moves.
     """
     current = [(int(first[0]), tuple(float(x) for x in first[1])), (int(second[0]), tuple(float(x) for x in second[1]))]
-    means = collect_means(
-        assign_nearest(points, current, dim, features=features, truncate=truncate, prefer=first_prefer, distance_col=None),
-        dim,
-        features,
-    )
-    nxt = updated_centroids(current, means)
-    moves = [max(vector_shift(a[1], b[1]) for a, b in zip(current, nxt))]
-    current = nxt
-    rounds = 0
-    while moves[-1] > epsilon and rounds < max_iters:
-        means = collect_means(assign_nearest(points, current, dim, features=features, truncate=truncate, distance_col=None), dim, features)
+    blocks = point_blocks(points, dim, features)
+    if max_iters:
+        blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        means, _ = block_means(blocks, current, dim, truncate, prefer=first_prefer)
         nxt = updated_centroids(current, means)
-        moves.append(max(vector_shift(a[1], b[1]) for a, b in zip(current, nxt)))
+        moves = [max(vector_shift(a[1], b[1]) for a, b in zip(current, nxt))]
         current = nxt
-        rounds += 1
+        rounds = 0
+        while moves[-1] > epsilon and rounds < max_iters:
+            means, _ = block_means(blocks, current, dim, truncate)
+            nxt = updated_centroids(current, means)
+            moves.append(max(vector_shift(a[1], b[1]) for a, b in zip(current, nxt)))
+            current = nxt
+            rounds += 1
+    finally:
+        if max_iters:
+            blocks.unpersist()
     return current, moves
 
 
