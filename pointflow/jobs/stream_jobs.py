@@ -19,6 +19,9 @@ from pointflow.jobs.common import LABELED_DIM, MATRIX_DIM, labeled_points, seeds
 from pointflow.session import full_path, output_path, read_table
 from pointflow.streaming import feeds
 
+#: Input of one micro-batch. Each batch visits all partitions of the seen ids, so many small files share one.
+BATCH_BYTES = 1 << 30
+
 
 def _files_state(spark: SparkSession, data_dir: str, table: str) -> str:
     """Changes when a file of the table is added, removed or replaced."""
@@ -48,7 +51,7 @@ def assign_centroid_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign matrix points to the nearest matrix-k3 centroid as they are loaded; each
     point id once. Returns ``point_id, batch, cluster_id``."""
     schema = read_table(spark, data_dir, "matrix_points").schema
-    stream = feeds.table_stream(spark, data_dir, "matrix_points", schema, files_per_trigger=1)
+    stream = feeds.table_stream(spark, data_dir, "matrix_points", schema, bytes_per_trigger=BATCH_BYTES)
     cents = seeds(spark, data_dir, "matrix-k3", MATRIX_DIM)
     out, ckpt = _folders(spark, "assign_centroid_stream", data_dir, "matrix_points", str(cents))
     return feeds.assign_centroid_stream(spark, stream, cents, MATRIX_DIM, out, ckpt)

@@ -39,12 +39,14 @@ def has_part_files(spark: SparkSession, folder: str, table: str) -> bool:
     return any(f"/{table}.parquet/" in file for file in read_table(spark, folder, table).inputFiles())
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType, files_per_trigger: int | None = None, bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream table ``<folder>/<table>.parquet``: a single file, or a folder of part files
     where later ones are read as they appear."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     # A stream reads folders only, so a single file is picked out of the folder that holds it.
     return reader.parquet(table_path(folder, table)) if has_part_files(spark, folder, table) else reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from oracle import normalize
 
 from pointflow.jobs import centroid_jobs, knn_jobs, stream_jobs
@@ -49,3 +51,13 @@ def test_plans_stay_on_the_jvm_and_use_partial_top_k(spark, small_dir):
 def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(centroid_jobs.euclidean_distance_to_centroid(spark, small_dir))
     assert "ReadSchema: struct<point_id:bigint,features:array<double>>" in plan
+
+
+def test_many_small_files_share_a_micro_batch(spark, small_dir, tmp_path):
+    points = spark.read.parquet(f"{small_dir}/matrix_points.parquet")
+    points.repartition(5).write.parquet(f"{tmp_path}/matrix_points.parquet")
+    spark.read.parquet(f"{small_dir}/seed_centroids.parquet").write.parquet(f"{tmp_path}/seed_centroids.parquet")
+    found = stream_jobs.assign_centroid_stream(spark, str(tmp_path))
+    assert found.count() == centroid_jobs.assign_nearest_centroid(spark, small_dir).count()
+    checkpoint = os.path.join(os.path.dirname(found.inputFiles()[0].removeprefix("file:")), "..", "checkpoint")
+    assert len([f for f in os.listdir(f"{checkpoint}/commits") if not f.startswith(".")]) == 1
