@@ -28,6 +28,8 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -35,12 +37,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pointflow.functions.vectors import element
 from pointflow.operators.centroids import (
     COST_SCALE,
     assign_nearest,
     collect_means,
     distance_to_own_centroid,
-    nearest_centroid,
     reassign_cluster,
     split_children,
     updated_centroids,
@@ -136,13 +138,18 @@ class _Store:
     def points(self, state: _State) -> DataFrame:
         return self.spark.read.parquet(state.points_path)
 
-    def save(self, working: DataFrame, state: _State) -> DataFrame:
+    def write(self, working: DataFrame, state: _State) -> DataFrame:
+        """Write the working table of a step, which counts only once :meth:`mark` has recorded it."""
         path = f"{self.root}/points/step={state.step}/{uuid.uuid4().hex}"
         working.write.mode("errorifexists").parquet(path)
         state.points_path = path
-        self.mark(state)
         return self.spark.read.parquet(path)
 
+    def save(self, working: DataFrame, state: _State) -> DataFrame:
+        saved = self.write(working, state)
+        self.mark(state)
+        return saved
+
     def mark(self, state: _State) -> None:
         row = [(state.step, len(state.centroids), state.finished, state.to_json(), state.points_path)]
         self.spark.createDataFrame(row, PROGRESS_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/progress")
@@ -176,24 +183,24 @@ class BisectingKMeans:
     def _assign(self, df: DataFrame, cents, prefer=None) -> DataFrame:
         return assign_nearest(df, cents, self.dim, self.features, truncate=self.truncate, prefer=prefer, distance_col=None)
 
-    def _costs(self, working: DataFrame, centroids: dict[int, tuple[float, ...]]):
-        """Per cluster: size, distance-sum key to its own centroid, and whether it holds
-        two distinct vectors. One aggregate job, K rows back."""
+    def _costs(self, working: DataFrame, centroids: dict[int, tuple[float, ...]]) -> DataFrame:
+        """Per cluster: size ``n``, distance-sum key ``cost_key`` to its own centroid, and
+        whether it holds two distinct vectors (``splittable``)."""
         cents = sorted(centroids.items())
         with_matrix = with_centroid_matrix(working, "_cm", cents, self.features, self.truncate)
         own = distance_to_own_centroid(self.features, "cluster_id", cents, self.dim, self.truncate, matrix="_cm")
-        norm = F.transform(F.col(self.features), lambda x: x + F.lit(0.0))
-        rows = (
-            with_matrix.select("cluster_id", own.alias("_d"), norm.alias("_f"))
+        # Single elements are compared, as Spark would sort all rows to aggregate whole vectors.
+        elements = [element(self.features, i) for i in range(self.dim)]
+        differ = reduce(or_, [F.min(x) != F.max(x) for x in elements])
+        return (
+            with_matrix.withColumn("_d", own)
             .groupBy("cluster_id")
             .agg(
                 F.count(F.lit(1)).alias("n"),
                 F.sum(F.floor(F.col("_d") * F.lit(float(COST_SCALE))).cast("decimal(38,0)")).alias("cost_key"),
-                (F.min("_f") != F.max("_f")).alias("splittable"),
+                differ.alias("splittable"),
             )
-            .collect()
         )
-        return {int(r.cluster_id): (int(r.n), r.cost_key, bool(r.splittable)) for r in rows}
 
     def _sizes(self, working: DataFrame, ids: Sequence[int]) -> dict[int, int]:
         rows = working.where(F.col("cluster_id").isin(list(ids))).groupBy("cluster_id").count().collect()
@@ -216,18 +223,17 @@ class BisectingKMeans:
         (_, v1), (_, v2) = pair
         max_iters = self.max_iters if self.mode == "refine" else 0
         cents, _moves = two_means(pts, (1, v1), (2, v2), self.dim, self.epsilon, max_iters, self.features, self.truncate)
-        working = self._assign(pts, cents).persist(StorageLevel.MEMORY_AND_DISK)
-        sizes = self._sizes(working, [1, 2])
-        record = SplitRecord(0, 1, 2, sizes[1] + sizes[2], sizes[1], sizes[2])
-        state = _State(0, dict(cents), [record], finished=self.k <= 2)
-        saved = store.save(working, state)
-        working.unpersist()
+        state = _State(0, dict(cents), [], finished=self.k <= 2)
+        saved = store.write(self._assign(pts, cents), state)
+        sizes = self._sizes(saved, [1, 2])
+        state.history.append(SplitRecord(0, 1, 2, sizes[1] + sizes[2], sizes[1], sizes[2]))
+        store.mark(state)
         return saved, state
 
     def _split(self, working: DataFrame, state: _State, store: _Store) -> tuple[DataFrame, _State]:
         m = len(state.centroids)
-        costs = self._costs(working, state.centroids)
-        candidates = [(key, -cid) for cid, (n, key, ok) in costs.items() if ok]
+        costs = {int(r.cluster_id): r for r in self._costs(working, state.centroids).collect()}  # K rows
+        candidates = [(r.cost_key, -cid) for cid, r in costs.items() if r.splittable]
         if not candidates:
             state.finished = True
             store.mark(state)
@@ -257,19 +263,13 @@ class BisectingKMeans:
             ordered = [(parent, tuple(v_keep)) if c == parent else (c, v) for c, v in ordered]
             means = collect_means(divided, self.dim, self.features)
             cents = dict(updated_centroids(ordered, means))
-            all_cents = sorted(cents.items())
-            divided = with_centroid_matrix(divided, "_cm", all_cents, self.features, self.truncate)
-            best = nearest_centroid(self.features, all_cents, self.dim, truncate=self.truncate, matrix="_cm").getField("cluster_id")
             # the split cluster's rows are those now in either child
-            nxt = divided.withColumn(
-                "cluster_id", F.when(F.col("cluster_id").isin(parent, new_id), best).otherwise(F.col("cluster_id"))
-            ).drop("_cm")
-        nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        sizes = self._sizes(nxt, [parent, new_id])
-        history = list(state.history) + [SplitRecord(state.step + 1, parent, new_id, costs[parent][0], sizes[parent], sizes[new_id])]
-        nxt_state = _State(state.step + 1, cents, history, finished=len(cents) >= self.k)
-        saved = store.save(nxt, nxt_state)
-        nxt.unpersist()
+            nxt = reassign_cluster(working, parent, sorted(cents.items()), self.dim, self.features, truncate=self.truncate)
+        nxt_state = _State(state.step + 1, cents, list(state.history), finished=len(cents) >= self.k)
+        saved = store.write(nxt, nxt_state)
+        sizes = self._sizes(saved, [parent, new_id])  # reads the ids only
+        nxt_state.history.append(SplitRecord(state.step + 1, parent, new_id, int(costs[parent].n), sizes[parent], sizes[new_id]))
+        store.mark(nxt_state)
         return saved, nxt_state
 
     # -- entry point -------------------------------------------------------------

@@ -199,3 +199,11 @@ def test_truncated_costs_cover_all_points(spark, small_dir):
     for method in ("single_pass", "refined"):
         assert sum(r.n for r in rows if r.method == method) == clean
     assert all(r.int_cost <= r.cost < r.int_cost + r.n for r in rows)
+
+
+def test_the_costs_of_clusters_need_no_sort(spark):
+    rows = [(1, [0.0, 1.0], 1), (2, [-0.0, 1.0], 1), (3, [5.0, 1.0], 2), (4, [5.0, 3.0], 2)]
+    points = spark.createDataFrame(rows, "point_id long, features array<double>, cluster_id int")
+    costs = BisectingKMeans(3, 2)._costs(points, {1: (0.0, 1.0), 2: (5.0, 2.0)})
+    assert "SortAggregate" not in costs._jdf.queryExecution().executedPlan().toString()
+    assert {(r.cluster_id, r.n, int(r.cost_key), r.splittable) for r in costs.collect()} == {(1, 2, 0, False), (2, 2, 2_000_000, True)}
