@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointflow.functions.vectors import euclidean_distance, squared_distance
+from pointflow.operators.block_search import nearest
 from pointflow.session import checkpoint_root
 
 DEFAULT_BROADCAST_ROWS = 200_000
@@ -325,17 +326,17 @@ def approx_knn_join(
     seed: int = 7,
     query_key: str = "query_id",
     train_id: str = "point_id",
-    train_cols: Sequence[str] = ("point_id", "label"),
-    features: str = "features",
+    label: str = "label",
 ) -> DataFrame:
     """Approximate k nearest neighbours by probing coarse cells (an inverted file).
 
     ``cells`` pivots are the first training rows in seeded hash order (a bounded sample,
     collected); every training row belongs to the cell of its nearest pivot (a narrow,
-    code-generated step) and every query probes its ``probes`` nearest cells. Candidates
-    are joined on the cell id and ranked by their exact distance, so returned distances
-    are exact and only neighbours outside the probed cells can be missed; the pairs
-    scored drop by about ``cells / probes``.
+    code-generated step) and every query probes its ``probes`` nearest cells. Each probe
+    finds the k nearest rows of its cell by :func:`pointflow.operators.block_search.nearest`,
+    so at most ``probes * k`` rows a query are ranked, however many a cell holds. Returned
+    distances are exact, and only neighbours outside the probed cells can be missed.
+    Ids are integers and labels integers or null. Output: ``query_key, train_id, label, distance, rank``.
     """
     from pointflow.functions.hashing import hash_uniform
     from pointflow.operators import centroids as C
@@ -343,19 +344,19 @@ def approx_knn_join(
     if k < 1:
         raise ValueError("k must be at least 1")
     pivot_rows = (
-        train.select(hash_uniform(seed, train_id).alias("_u"), F.col(train_id).alias("_id"), F.col(features).alias("_f"))
+        train.select(hash_uniform(seed, train_id).alias("_u"), F.col(train_id).alias("_id"), F.col("features").alias("_f"))
         .orderBy("_u", "_id")
         .limit(cells)
         .collect()
     )
     pivots = [(i, tuple(float(x) for x in r._f)) for i, r in enumerate(pivot_rows)]
     if not pivots:
-        return top_k(candidate_pairs(queries, train, dim, query_key=query_key, train_cols=train_cols), k, query_key, train_id)
+        return top_k(candidate_pairs(queries, train, dim, query_key=query_key, train_cols=[train_id, label]), k, query_key, train_id)
     probes = min(probes, len(pivots))
-    cells_of_train = C.assign_nearest(train, pivots, dim, features=features, cluster_col="_cell", distance_col=None)
-    qm = C.with_centroid_matrix(queries, "_pm", pivots, features)
-    distances = C.centroid_distances_sql(features, pivots, dim, matrix="_pm")
+    cells_of_train = C.assign_nearest(train, pivots, dim, cluster_col="_cell", distance_col=None)
+    qm = C.with_centroid_matrix(queries, "_pm", pivots, "features")
+    distances = C.centroid_distances_sql("features", pivots, dim, matrix="_pm")
     probed = qm.withColumn("_cells", F.expr(f"slice(array_sort({distances}), 1, {probes})")).drop("_pm")
     probed = probed.withColumn("_cell", F.explode(F.col("_cells.cluster_id"))).drop("_cells")
-    pairs = candidate_pairs(probed, cells_of_train, dim, query_key=query_key, train_cols=list(train_cols), train_key=train_id, by="_cell")
-    return top_k(pairs, k, query_key=query_key, order=train_id).drop("_cell")
+    found = nearest(probed, cells_of_train, k, dim, [query_key], train_id=train_id, label=label, by="_cell")
+    return top_k(found.drop("rank"), k, query_key=query_key, order=train_id)

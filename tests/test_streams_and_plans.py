@@ -7,6 +7,7 @@ import os
 from oracle import normalize
 
 from pointflow.jobs import centroid_jobs, knn_jobs, stream_jobs
+from pointflow.operators import neighbors
 
 
 def test_streams_equal_batch_and_do_not_repeat_on_restart(spark, small_dir):
@@ -34,6 +35,12 @@ def test_approximate_join_recall_and_exact_distances(spark, odd_dir):
     assert recall >= 0.95
 
 
+def test_approximate_join_does_not_list_all_pairs_of_a_cell(spark, small_dir, monkeypatch):
+    """They grow with the product of both tables."""
+    monkeypatch.setattr(neighbors, "candidate_pairs", None)
+    assert knn_jobs.approx_knn_join(spark, small_dir).where("rank = 1").count() == knn_jobs.knn_classify(spark, small_dir).count()
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
