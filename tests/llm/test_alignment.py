@@ -73,3 +73,14 @@ def test_alignment_equals_the_plain_one(spark):
 
 def test_an_empty_table_gives_an_empty_one(spark):
     assert alignment.align_documents(spark.createDataFrame([], "doc_id long, text string"), RANKS, MODEL).count() == 0
+
+
+def test_texts_without_tokens_have_zeros(spark):
+    docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string").coalesce(1)
+    assert sorted(map(tuple, alignment.align_documents(docs, RANKS, MODEL).collect())) == [(i, 0, 0, 0, 0, 0, 0, "") for i in (1, 2)]
+
+
+def test_counts_are_not_gathered_in_lists(spark, capsys):
+    """Spark would hold the lists of many pieces of the corpus at once."""
+    alignment.align_documents(spark.createDataFrame([(1, "a b c")], "doc_id long, text string"), RANKS, MODEL).explain()
+    assert "collect_list" not in capsys.readouterr().out
