@@ -103,3 +103,19 @@ def test_searches_visit_few_of_many_cells(spark, monkeypatch, k, own):
     cells = written["cells"].select("cell").distinct().count()
     visits = written["found"].selectExpr("avg(size(cells)) as visits").first().visits
     assert cells > 15 and visits < 3
+
+
+def test_vectors_travel_compressed_and_only_while_needed(spark, monkeypatch):
+    written = {}
+
+    def write_table(rows, path):
+        written[path.split("/")[-2]] = table = sinks.write_table(rows, path)
+        return table
+
+    monkeypatch.setattr(block_search, "write_table", write_table)
+    rnd = random.Random(3)
+    points = spark.createDataFrame([(i, "a", [float(rnd.randint(-99, 99)) for _ in range(9)], i % 5) for i in range(4000)], SCHEMA)
+    assert nearest(points.withColumnRenamed("point_id", "query_id"), points, 4, 9, ["query_id"], own="query_id").count() == 16000
+    size = written["cells"].selectExpr("sum(length(rows)) / sum(n) as size").first().size
+    assert size < 44  # half of an id, a label and nine numbers
+    assert written["found"].where("size(cells) = 0 and size(features) > 0").isEmpty()
