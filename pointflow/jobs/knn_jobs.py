@@ -87,8 +87,8 @@ def knn_label_audit(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame
     """Labelled points whose k nearest other points of the same source file vote for
     another class, as candidates for wrong labels: ``point_id, source, label, predicted,
     votes, neighbors``. Points whose label is confirmed have no row."""
-    votes = N.neighbor_votes(knn_self_join(spark, data_dir, k, exclude_self=True), "point_id")
-    points = labeled_points(spark, data_dir).select("point_id", "source", "label")
+    points = _saved(labeled_points(spark, data_dir).select("point_id", "source", "features", "label"))
+    votes = N.neighbor_votes(_self_join(points, k, exclude_self=True), "point_id")
     found = points.join(N.majority_vote(votes, "point_id"), "point_id").where("predicted != label")
     return found.select("point_id", "source", "label", "predicted", "votes", "neighbors")
 
