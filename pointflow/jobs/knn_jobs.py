@@ -294,7 +294,7 @@ def knn_classify_test_files(spark: SparkSession, data_dir: str, k: int = K) -> D
     ('.trn'), ties by file then line: ``file_name, line_no, predicted, actual``, written as a
     table, with the accuracy in a report beside it. A label outside 32 bits makes a line invalid."""
     start = time.time()
-    points = read_labeled_points(read_table(spark, data_dir, "labeled_lines")).where("label is not null")
+    points = _saved(read_labeled_points(read_table(spark, data_dir, "labeled_lines")).where("label is not null"))
     train = points.where(F.col("file_name").endswith(".trn"))
     test = points.where(F.col("file_name").endswith(".tst")).select("id", "file_name", "line_no", F.col("label").alias("actual"), "features")
     votes = N.majority_vote(nearest(test, train, k, LABELED_DIM, ["id"], train_id="id", votes=True), "id")
