@@ -312,7 +312,7 @@ def knn_random_split_report(spark: SparkSession, data_dir: str, k: int = 1000, s
     classified by k-NN against its file's training lines. A test line without training
     lines counts as wrong."""
     start = time.time()
-    pts = _valid_lines(spark, data_dir).withColumn("_u", hash_uniform(seed, "file_name", "line_no"))
+    pts = _saved(_valid_lines(spark, data_dir).withColumn("_u", hash_uniform(seed, "file_name", "line_no")))
     train = pts.where(F.col("_u") < fraction).drop("_u")
     test = pts.where(F.col("_u") >= fraction).select(
         "file_name", F.col("line_no").alias("q_line"), F.col("label").alias("actual"), "features"
